@@ -105,6 +105,11 @@ def _groups(models: list) -> list[list]:
     return groups
 
 
+def _bucket_of(width: int):
+    # A one-argument function: transform() passes the element index to a second one.
+    return lambda h: F.pmod(h, F.lit(width))
+
+
 def score_with_models(messages: DataFrame, models: list, id_col: str = "msg_id", text_col: str = "text") -> DataFrame:
     """One row per (model, message): ``model_id``, id, ``prediction``, ``verdict``.
 
@@ -116,7 +121,7 @@ def score_with_models(messages: DataFrame, models: list, id_col: str = "msg_id",
     )
     widths = sorted({int(m["num_features"]) for m in models})
     for f in widths:
-        hashed = hashed.withColumn(f"_b{f}", F.transform("_h", lambda h, f=f: F.pmod(h, F.lit(f))))
+        hashed = hashed.withColumn(f"_b{f}", F.transform("_h", _bucket_of(f)))
     parts = []
     for group in _groups(models):
         cells = [
