@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 
-TABLES = ("mail_files", "inbound_mails", "raw_files", "stored_models")
+TABLES = ("mail_files", "inbound_mails", "raw_files", "stored_models", "documents", "labels")
 
 
 def duck(sql: str, folder: str) -> pd.DataFrame:
