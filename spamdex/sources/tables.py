@@ -11,6 +11,8 @@ RAW_FILES = "raw_files"
 STORED_MODELS = "stored_models"
 DOCUMENTS = "documents"
 LABELS = "labels"
+PAGES = "pages"
+EMBEDDINGS = "embeddings"
 
 
 def table_path(root: str, name: str) -> str:
