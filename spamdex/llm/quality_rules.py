@@ -75,7 +75,8 @@ def count_texts(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([text_counts(t) for t in texts], columns=COUNTS, dtype="int64")
 
 
-def base_failed(counts: pd.DataFrame) -> pd.Series:
+def base_failed(counts):
+    """Whether the fixed rules reject; ``counts`` may be a pandas or a Spark frame."""
     return (counts.n_words < MIN_WORDS) | (counts.n_repeat_words > MAX_REPEATED * counts.n_words)
 
 
@@ -132,8 +133,9 @@ def fit_quality_rules(
 
     counted = docs.select("doc_id", rule_counts(utf8("text")).alias("counts"))
     known = counted.join(marks, F.col("doc_id") == F.col("labelled_id")).select("doc_id", "quality", "counts.*").cache()
-    sample = known.orderBy(F.xxhash64("doc_id"), *COUNTS).limit(sample_rows).toPandas()
-    sample = sample[~base_failed(sample)]
+    # The filter after the limit makes executors pick the sample, not the driver.
+    picked = known.orderBy(F.xxhash64("doc_id"), *COUNTS).limit(sample_rows)
+    sample = picked.where(~base_failed(picked)).toPandas()
     values, good = shares(sample), (sample.quality == 1).to_numpy()
     if not good.any():
         return RulesModel(None, 1.0)
