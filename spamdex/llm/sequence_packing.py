@@ -23,7 +23,7 @@ from spamdex.sources.tables import DOCUMENTS, read_table
 
 SEQUENCE = 1024  # tokens
 END_ID = 2  # closes every document
-GROUP_PIECES = 20_000  # pieces packed together by one task
+GROUP_PIECES = 10_000  # pieces packed together by one task
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
@@ -46,30 +46,43 @@ def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
+def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
+    """A lower bound on the number of bins (Martello and Toth).
+
+    Pieces over half a bin never share one. For each k, those longer than
+    ``capacity - k`` also leave no room for pieces of k or more, which must fit
+    beside the other long ones or take bins of their own.
+    """
+    count = np.bincount(lengths, minlength=capacity + 1)
+    number, total = np.cumsum(count), np.cumsum(count * np.arange(capacity + 1))
+    half, k = capacity // 2, np.arange(1, capacity // 2 + 1)
+    beside = number[capacity - k] - number[half]
+    room = beside * capacity - (total[capacity - k] - total[half])
+    extra = np.ceil((total[half] - total[k - 1] - room) / capacity)
+    return int((number[capacity] - number[half] + np.maximum(extra, 0)).max(initial=0))
+
+
 def local_search(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
     """Empty bins by exchanges that raise the sum of squared fills.
 
-    The emptiest bin gives a piece away for nothing, for one shorter piece or
-    for two that are shorter together. When it has no such exchange left, the
-    next emptiest is tried. The search ends when the lower bound on the number
-    of bins is reached or no bin has an exchange left.
+    From the emptiest bin on, each gives pieces away: for nothing, for one
+    shorter piece or for two that are shorter together. The search ends when the
+    lower bound on the number of bins is reached, or when no bin could be
+    emptied in a whole round. Bins that hold the same lengths are tried once a round.
     """
     bins = bins.copy()
     fill = np.bincount(bins, lengths).astype(np.int64)
-    bound, used = math.ceil(lengths.sum() / capacity), len(fill)
-    open_items = np.flatnonzero(fill[bins] < capacity)
-    stuck: set[int] = set()
-    while used > bound:
-        free = [b for b in np.unique(bins[open_items]).tolist() if b not in stuck]
-        if len(free) < 2:
-            break
-        source = min(free, key=lambda b: (fill[b], b))
-        open_items = open_items[fill[bins[open_items]] < capacity]
-        if _give_away(source, lengths, bins, fill, open_items, capacity):
-            stuck.clear()
+    used, bound, before = int((fill > 0).sum()), fewest_bins(lengths, capacity), None
+    while used > bound and used != before:
+        before, tried = used, set()
+        items = np.flatnonzero(fill[bins] < capacity)
+        for source in np.unique(bins[items])[np.argsort(fill[np.unique(bins[items])], kind="stable")].tolist():
+            while used > bound and 0 < fill[source] < capacity:
+                held = tuple(sorted(lengths[items[bins[items] == source]].tolist()))
+                if held in tried or not _give_away(source, lengths, bins, fill, items, capacity):
+                    tried.add(held)
+                    break
             used -= int(fill[source] == 0)
-        else:
-            stuck.add(source)
     return np.unique(bins, return_inverse=True)[1]
 
 
