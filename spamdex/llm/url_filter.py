@@ -19,7 +19,7 @@ SITE_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "exampl
 # ^ for a separator or the end. They judge what no site rule does.
 PATTERN_RULES = (
     ("block", "^cheap-pills^"), ("block", "^spam-farm^"), ("block", "^casino^"), ("block", "^adserver^"),
-    ("block", "^phishing^"), ("block", "^malware^"), ("block", "^warez^"), ("block", "^xxx^"), ("allow", "^casino^museum^"),
+    ("block", "^phishing^"), ("block", "^malware^"), ("block", "^warez^"), ("block", "^xxx^"), ("allow", "^casino^*^museum^"),
 )
 TOKEN = "[a-z0-9]+"
 
