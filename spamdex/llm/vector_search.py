@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,13 +20,13 @@ from spamdex.llm.common import saved
 from spamdex.sources.tables import EMBEDDINGS, read_table
 
 LINES = 64
-NARROW = 0.1  # half width of the first windows, in units of the longest vector
-WIDEN = 1.5  # growth from one step to the next
+NARROW = 0.4  # half width of the first windows, in units of the longest vector
+WIDEN = 2.0  # growth from one step to the next
 # A vector exactly as far away as the windows are half wide falls into each with
 # probability 0.683. The threshold lies this many standard deviations lower.
 MARGIN = 1.0
 BLOCK_ROWS = 32_768  # vectors indexed by one task
-QUERY_ROWS = 512  # queries answered by one task
+QUERY_ROWS = 1_024  # queries answered by one task
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -49,7 +49,7 @@ class CollisionIndex:
         level = np.column_stack([vectors, np.sqrt(np.maximum(self.radius**2 - norms, 0))]) / self.radius
         self.lines = projection_lines(level.shape[1], lines)
         places = (level @ self.lines).T
-        self.order = np.argsort(places, axis=1, kind="stable").astype(np.int32)
+        self.order = np.argsort(places, axis=1, kind="stable")
         self.sorted = np.take_along_axis(places, self.order, 1)
         self.threshold = max(1, math.floor(lines * 0.683 - MARGIN * math.sqrt(lines * 0.683 * 0.317)))
 
@@ -57,7 +57,7 @@ class CollisionIndex:
         """Rows and inner products of the ``count`` best found, ``skip`` left out."""
         unit = np.append(query, 0.0) / np.linalg.norm(query)
         centre = unit @ self.lines
-        hits, checked = np.zeros(len(self.vectors), np.uint16), np.zeros(len(self.vectors), bool)
+        hits, checked = np.zeros(len(self.vectors), np.int64), np.zeros(len(self.vectors), bool)
         if skip >= 0:
             checked[skip] = True
         low = high = np.array([np.searchsorted(s, c) for s, c in zip(self.sorted, centre, strict=True)])
@@ -65,11 +65,16 @@ class CollisionIndex:
         while not checked.all():
             new_low = [np.searchsorted(s, c - reach) for s, c in zip(self.sorted, centre, strict=True)]
             new_high = [np.searchsorted(s, c + reach, "right") for s, c in zip(self.sorted, centre, strict=True)]
-            for order, a, b, c, d in zip(self.order, new_low, low, high, new_high, strict=True):
-                hits[order[a:b]] += 1
-                hits[order[c:d]] += 1
+            edges = zip(self.order, new_low, low, high, new_high, strict=True)
+            entered = np.concatenate([part for order, a, b, c, d in edges for part in (order[a:b], order[c:d])])
+            hits += np.bincount(entered, minlength=len(hits))
             low, high = new_low, new_high
-            fresh = np.flatnonzero((hits >= self.threshold) & ~checked)
+            often = (hits >= self.threshold) & ~checked
+            if len(rows) < count and len(hits) > 4 * count:
+                # The vectors with the most collisions tell early how far to look.
+                often[np.argpartition(hits, -4 * count)[-4 * count :]] = True
+                often &= ~checked
+            fresh = np.flatnonzero(often)
             checked[fresh] = True
             rows = np.concatenate([rows, fresh])
             scores = np.concatenate([scores, self.vectors[fresh] @ query])
@@ -118,19 +123,23 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, count: int = 20, block
     stored = rows.select("vec_id", "embedding", "size", own(blocks, 1).alias("block"), every(query_blocks).alias("part"))
     asked = rows.where("asks").select("vec_id", "embedding", "size", every(blocks).alias("block"), own(query_blocks, 2).alias("part"))
 
-    def search(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
+    def matrix(rows: pa.Table) -> np.ndarray:
+        values = rows["embedding"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        return values.reshape(len(rows), -1).astype(float)
+
+    def search(queries: pa.Table, block: pa.Table) -> pa.Table:
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if len(queries) and len(block):
-            index, ids = CollisionIndex(np.array(block.embedding.tolist(), float)), block.vec_id.to_numpy()
+            index, ids = CollisionIndex(matrix(block)), block["vec_id"].to_numpy()
             row_of = {v: i for i, v in enumerate(ids.tolist())}
-            for query_id, vector in zip(queries.vec_id.tolist(), queries.embedding, strict=True):
-                at, scores = index.nearest(np.asarray(vector, float), count, row_of.get(query_id, -1))
+            for query_id, vector in zip(queries["vec_id"].to_pylist(), matrix(queries), strict=True):
+                at, scores = index.nearest(vector, count, row_of.get(query_id, -1))
                 best = np.lexsort((ids[at], -scores))[:count]
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[at][best], "score": scores[best]}))
-        return pd.concat(found[1:] or found, ignore_index=True)
+                found.append((np.full(len(best), query_id), ids[at][best], scores[best]))
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
     keys = ["size", "block", "part"]
-    found = asked.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInPandas(search, FOUND)
+    found = asked.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInArrow(search, FOUND)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 
