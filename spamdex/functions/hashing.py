@@ -29,11 +29,15 @@ def _fold_code_point(h: Column, cp: Column) -> Column:
     return F.when(cp > 65535, pair).otherwise((h * 31 + cp) % _TWO_32)
 
 
+def _signed(h: Column) -> Column:
+    return F.when(h >= _TWO_31, h - _TWO_32).otherwise(h).cast("int")
+
+
 def java_string_hash(s: Column) -> Column:
     """Java ``String.hashCode`` of ``s`` as a signed 32-bit ``int``."""
     code_points = F.transform(F.split(s, ""), lambda c: F.ascii(c).cast("bigint"))
-    unsigned = F.aggregate(code_points, F.lit(0).cast("bigint"), _fold_code_point)
-    return F.when(unsigned >= _TWO_31, unsigned - _TWO_32).otherwise(unsigned).cast("int")
+    # The sign is set in the last step, so that the hash is folded only once.
+    return F.aggregate(code_points, F.lit(0).cast("bigint"), _fold_code_point, _signed)
 
 
 def java_bucket(s: Column, num_buckets: int | Column = 200) -> Column:

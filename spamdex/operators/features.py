@@ -61,14 +61,20 @@ def bucket_pairs(
     )
 
 
-def _murmur3_pairs(docs, id_col, text_col, keys, num_features) -> DataFrame:
-    with_tokens = docs.select(id_col, *keys, classifier_tokens(F.col(text_col)).alias("_tokens"))
-    hashed = HashingTF(numFeatures=num_features, inputCol="_tokens", outputCol="_vec").transform(with_tokens)
+def with_murmur3_pairs(docs: DataFrame, text_col: str, num_features: int = NUM_FEATURES) -> DataFrame:
+    """``docs`` with ``_pairs`` (sparse MurmurHash3 counts) and ``_tokens``; null text has none."""
+    tokens = F.coalesce(classifier_tokens(F.col(text_col)), F.array().cast("array<string>"))
+    hashed = HashingTF(numFeatures=num_features, inputCol="_tokens", outputCol="_vec").transform(docs.withColumn("_tokens", tokens))
     dense = vector_to_array(F.col("_vec"))
     pairs = F.filter(
         F.transform(dense, lambda v, j: F.struct(j.cast("int").alias("bucket"), v.alias("tf"))), lambda p: p["tf"] > 0
     )
-    return hashed.select(id_col, *keys, pairs.alias("pairs"), F.size("_tokens").cast("bigint").alias("n_tokens"))
+    return hashed.withColumn("_pairs", pairs).drop("_vec")
+
+
+def _murmur3_pairs(docs, id_col, text_col, keys, num_features) -> DataFrame:
+    hashed = with_murmur3_pairs(docs.select(id_col, *keys, text_col), text_col, num_features)
+    return hashed.select(id_col, *keys, F.col("_pairs").alias("pairs"), F.size("_tokens").cast("bigint").alias("n_tokens"))
 
 
 def sparse_rows(pairs_df: DataFrame, id_col: str = "uri", keys: Sequence[str] = ()) -> DataFrame:

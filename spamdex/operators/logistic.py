@@ -6,11 +6,11 @@ no intercept, ``w = 0`` at the start, and for ``t = 1..T`` with
 
     w ← w · (1 - reg · η) - η · (1/n) Σ (σ(w·x) - y) · x
 
-Each step is one Spark job over the persisted sparse features: the margin
-``w·x`` is evaluated inside each row against a literal weight array, and
-the gradient is a ``groupBy(bucket)`` whose partial aggregation leaves at
-most F rows per task. Only the F gradient sums reach the driver. Every step
-plans from the same persisted base, so the plan does not grow with T.
+Each step is one Spark job over persisted blocks of features, each the matrix
+of a few thousand documents. A task sums the gradient of its blocks with
+matrix products and returns F numbers; the tasks are few times as many as the
+cluster's cores. Every step plans from the same persisted base, so the plan does
+not grow with T.
 
 The optional loss ``(1/n) Σ [ln(1 + e^m) - y·m] + (reg/2)·|w|²`` of the
 weights before a step is computed in that step's job.
@@ -19,8 +19,11 @@ weights before a step is computed in that step's job.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -29,6 +32,8 @@ from pyspark.sql import functions as F
 from spamdex.operators.features import NUM_FEATURES, dense_features, sparse_dot, token_dot
 from spamdex.session import cut_lineage
 
+BLOCK_ROWS = 2048  # documents per block
+
 
 @dataclass
 class LogisticModel:
@@ -77,53 +82,69 @@ def fit_logistic_gd(
 
     Returns the model and, with ``record_loss``, the loss after each step.
     """
-    base = cut_lineage(pairs_df.select(F.col(label_col).cast("double").alias("y"), "pairs"))
+    base = cut_lineage(_feature_blocks(pairs_df, label_col, num_features))
     try:
-        n = base.count()
-        w = [0.0] * num_features
+        n = (base.agg(F.sum(F.length("y"))).first()[0] or 0) // 8
+        w = np.zeros(num_features)
         losses: list[float] = []
 
-        def regularized(loss_sum: float, weights: list[float]) -> float:
+        def regularized(loss_sum: float, weights: np.ndarray) -> float:
             mean = loss_sum / n if n else float("nan")
-            return mean + 0.5 * reg_param * sum(x * x for x in weights)
+            return mean + 0.5 * reg_param * float(weights @ weights)
 
         for t in range(1, num_iterations + 1):
             # The pass of step t sees the weights after step t - 1.
-            grad, loss_sum = _gradient_pass(base, w, with_loss=record_loss and t > 1)
+            grad, loss_sum = _gradient_pass(base, w)
             if record_loss and t > 1:
                 losses.append(regularized(loss_sum, w))
             eta = step_size / math.sqrt(t)
-            scale = 1.0 - reg_param * eta
-            w = [wj * scale - eta * (grad.get(j, 0.0) / n if n else 0.0) for j, wj in enumerate(w)]
+            w = w * (1.0 - reg_param * eta) - eta * grad / max(n, 1)
         if record_loss and num_iterations > 0:
-            _, loss_sum = _gradient_pass(base, w, with_loss=True)
+            _, loss_sum = _gradient_pass(base, w)
             losses.append(regularized(loss_sum, w))
-        return LogisticModel(weights=w, intercept=0.0, threshold=0.5, num_features=num_features), losses
+        return LogisticModel(weights=w.tolist(), intercept=0.0, threshold=0.5, num_features=num_features), losses
     finally:
         base.unpersist()
 
 
-def _gradient_pass(base: DataFrame, w: list[float], with_loss: bool) -> tuple[dict[int, float], float]:
-    margin = sparse_dot(F.col("pairs"), w)
-    # Residual and loss are computed once per document, below the generator;
-    # computed beside it they would be re-evaluated for every exploded pair.
-    per_doc = base.select(
-        "pairs",
-        (sigmoid(margin) - F.col("y")).alias("r"),
-        (softplus(margin) - F.col("y") * margin).alias("l") if with_loss else F.lit(0.0).alias("l"),
-    )
-    scored = per_doc.select("r", "l", F.posexplode_outer("pairs").alias("pos", "p"))
-    agg = scored.groupBy(F.col("p.bucket").alias("bucket")).agg(
-        F.sum(F.coalesce(F.col("r") * F.col("p.tf"), F.lit(0.0))).alias("g"),
-        F.sum(F.when(F.col("pos").isNull() | (F.col("pos") == 0), F.col("l")).otherwise(0.0)).alias("l"),
-    )
-    grad: dict[int, float] = {}
-    loss = 0.0
-    for bucket, g, l in agg.collect():
-        if bucket is not None:
-            grad[int(bucket)] = float(g)
-        loss += float(l or 0.0)
-    return grad, loss
+def _feature_blocks(pairs_df: DataFrame, label_col: str, num_features: int) -> DataFrame:
+    """The rows as blocks: labels ``y`` and the dense matrix ``x``, both as bytes of doubles."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), BLOCK_ROWS):
+                part = batch.slice(at, BLOCK_ROWS)
+                lists = part["pairs"]
+                sizes = np.diff(lists.offsets.to_numpy())
+                buckets, counts = (c.to_numpy(zero_copy_only=False) for c in lists.flatten().flatten())
+                x = np.zeros((len(part), num_features))
+                x[np.repeat(np.arange(len(part)), sizes), buckets] = counts
+                y = part["y"].to_numpy(zero_copy_only=False)
+                yield pa.RecordBatch.from_pydict({"y": [y.tobytes()], "x": [x.tobytes()]})
+
+    rows = pairs_df.select(F.col(label_col).cast("double").alias("y"), "pairs")
+    tasks = 2 * pairs_df.sparkSession.sparkContext.defaultParallelism
+    return rows.mapInArrow(pack, "y binary, x binary").coalesce(tasks)
+
+
+def _gradient_pass(base: DataFrame, w: np.ndarray) -> tuple[np.ndarray, float]:
+    """Sums over all documents of the gradient and of the loss at weights ``w``."""
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(w) + 1)
+        for batch in batches:
+            for y, x in zip(batch["y"], batch["x"], strict=True):
+                labels = np.frombuffer(y.as_buffer())
+                features = np.frombuffer(x.as_buffer()).reshape(len(labels), -1)
+                margin = features @ w
+                loss = np.maximum(margin, 0) + np.log1p(np.exp(-np.abs(margin))) - labels * margin
+                residual = 1 / (1 + np.exp(-np.clip(margin, -700, 700))) - labels
+                total += np.append(residual @ features, loss.sum())
+        yield pa.RecordBatch.from_pydict({"sums": [total.tolist()]})
+
+    rows = base.mapInArrow(sums, "sums array<double>").collect()
+    total = np.sum([r[0] for r in rows], axis=0) if rows else np.zeros(len(w) + 1)
+    return total[:-1], float(total[-1])
 
 
 def fit_logistic_lbfgs(

@@ -6,14 +6,10 @@ Two patterns:
   modified_at, scanned_at of the text indexed), so that a batch of later
   scan rows replaces exactly the files whose version is newer, and a late
   row carrying an older version changes nothing;
-* a verdict table merged one day at a time, written as one folder per
-  merged day (copy-on-write). A day whose folder is complete is never
-  merged again, so rerunning a day is a no-op, and a crash mid-write
-  leaves no committed folder behind.
-
-Every merge is a join on the key (Spark picks broadcast or shuffle join
-by the measured size at run time) and writes a new folder; nothing is
-overwritten in place.
+* a verdict table that takes one day at a time, each in a folder of its
+  own, and merges them by message when read. A day whose folder is complete
+  is never merged again, so rerunning a day is a no-op, and a crash
+  mid-write leaves no committed folder behind.
 """
 
 from __future__ import annotations
@@ -82,14 +78,11 @@ def merge_deliveries(spark: SparkSession, path: str, day: str, deliveries: DataF
     """Merge one day's deliveries into the verdict table at ``path``.
 
     ``score`` maps a DataFrame with ``text`` to one with ``verdict`` added.
-    Returns False (and changes nothing) when ``day`` is already merged.
-    Days are merged in order: the new folder is built from the latest
-    committed day before ``day``.
+    Returns False (and changes nothing) when ``day`` is already merged. Only
+    the day's own rows are written, so days may be merged in any order.
     """
-    days = committed_days(spark, path)
-    if day in days:
+    if day in committed_days(spark, path):
         return False
-    earlier = [d for d in days if d < day]
     firsts = (
         deliveries.groupBy("msg_id")
         .agg(
@@ -106,29 +99,21 @@ def merge_deliveries(spark: SparkSession, path: str, day: str, deliveries: DataF
         )
     )
     day_rows = score(firsts).select("msg_id", "verdict", "first_delivered_at", "last_delivered_at", "n_deliveries")
-    if earlier:
-        base = spark.read.parquet(day_folder(path, earlier[-1]))
-        a, b = base.alias("a"), day_rows.alias("b")
-        joined = a.join(b, "msg_id", "full_outer")
-        take_new = F.col("a.first_delivered_at").isNull() | (F.col("b.first_delivered_at") < F.col("a.first_delivered_at"))
-        merged = joined.select(
-            "msg_id",
-            F.when(take_new, F.col("b.verdict")).otherwise(F.col("a.verdict")).alias("verdict"),
-            F.least("a.first_delivered_at", "b.first_delivered_at").alias("first_delivered_at"),
-            F.greatest("a.last_delivered_at", "b.last_delivered_at").alias("last_delivered_at"),
-            (F.coalesce("a.n_deliveries", F.lit(0)) + F.coalesce("b.n_deliveries", F.lit(0))).alias("n_deliveries"),
-        )
-    else:
-        merged = day_rows
-    merged.write.mode("overwrite").parquet(day_folder(path, day))
+    day_rows.write.mode("overwrite").parquet(day_folder(path, day))
     return True
 
 
 def read_verdicts(spark: SparkSession, path: str) -> DataFrame:
-    """The verdict table as of the latest committed day."""
+    """The verdict table: per message, the rows of all committed days merged."""
     days = committed_days(spark, path)
     if not days:
         return spark.createDataFrame(
             [], "msg_id bigint, verdict string, first_delivered_at timestamp, last_delivered_at timestamp, n_deliveries bigint"
         )
-    return spark.read.parquet(day_folder(path, days[-1]))
+    rows = spark.read.parquet(*[day_folder(path, day) for day in days])
+    return rows.groupBy("msg_id").agg(
+        F.min(F.struct("first_delivered_at", "verdict")).getField("verdict").alias("verdict"),
+        F.min("first_delivered_at").alias("first_delivered_at"),
+        F.max("last_delivered_at").alias("last_delivered_at"),
+        F.sum("n_deliveries").alias("n_deliveries"),
+    )

@@ -6,12 +6,9 @@ threshold) or a ``bayes`` struct (labels, pi, theta, model_type). A row is
 usable only when metadata and parameters agree; scoring with a model that
 disagrees would silently produce wrong verdicts.
 
-Scoring never joins messages with models. The usable models are few and
-small, so they are read to the driver (their count and total size are
-checked against limits) and turned into literal weight arrays; one pass
-over the messages then evaluates every model inside each row and emits
-one row per (model, message). Beyond the limits, models are scored in
-successive groups.
+Every message is scored with every usable model, which is what the result
+holds. The messages are read and hashed once; the models stay rows of a table,
+so their number and width have no limit.
 """
 
 from __future__ import annotations
@@ -24,16 +21,10 @@ from spamdex.functions.tokens import classifier_tokens
 
 LOGISTIC_SUFFIX = "LogisticRegressionModel"
 NAIVE_BAYES_SUFFIX = "NaiveBayesModel"
-# Limits on what one scoring pass embeds as literals.
-MAX_MODELS_PER_PASS = 32
-MAX_PARAMETERS_PER_PASS = 200_000
-# Limits on what is read to the driver at all.
-MAX_MODELS = 10_000
-MAX_FEATURES = 1 << 20
 
 
-def validity(models: DataFrame) -> DataFrame:
-    """``model_id``, ``valid`` and ``reason`` (first failing check, null if valid)."""
+def _fault() -> Column:
+    """The first check that a model row fails, null if it is valid."""
     F_ = F.col("num_features")
     is_lr = F.col("model_class").endswith(LOGISTIC_SUFFIX)
     is_nb = F.col("model_class").endswith(NAIVE_BAYES_SUFFIX)
@@ -51,90 +42,46 @@ def validity(models: DataFrame) -> DataFrame:
     ).otherwise(
         (F.size("bayes.labels") == 2) & (F.size("bayes.pi") == 2) & (F.size("bayes.theta") == 2) & theta_ok
     )
-    reason = (
+    return (
         F.when(F.col("num_classes") != 2, F.lit("num_classes"))
         .when(~class_ok, F.lit("class"))
         .when(~F.coalesce(length_ok, F.lit(False)), F.lit("length"))
     )
-    return models.select("model_id", reason.isNull().alias("valid"), reason.alias("reason"))
-
-
-def usable_models(models: DataFrame) -> list:
-    """The valid model rows, read to the driver after a size check."""
-    checked = models.join(validity(models), "model_id").where("valid")
-    summary = checked.agg(F.count(F.lit(1)).alias("n"), F.max("num_features").alias("f")).collect()[0]
-    if summary["n"] > MAX_MODELS or (summary["f"] or 0) > MAX_FEATURES:
-        raise ValueError(f"{summary['n']} stored models of up to {summary['f']} features exceed the scoring limits")
-    return checked.select("model_id", "model_class", "num_features", "logistic", "bayes").orderBy("model_id").collect()
-
-
-def _literal(values) -> Column:
-    return F.array(*[F.lit(float(v)) for v in values])
 
 
-def _dot(buckets: Column, weights) -> Column:
-    w = _literal(weights)
-    return F.aggregate(buckets, F.lit(0.0), lambda acc, b: acc + F.element_at(w, b + 1))
-
-
-def _prediction(model, buckets: Column) -> Column:
-    if model["model_class"].endswith(LOGISTIC_SUFFIX):
-        lr = model["logistic"]
-        margin = F.lit(float(lr["intercept"] or 0.0)) + _dot(buckets, lr["weights"])
-        score = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
-        if lr["threshold"] is None:
-            return score
-        return F.when(score > F.lit(float(lr["threshold"])), F.lit(1.0)).otherwise(F.lit(0.0))
-    nb = model["bayes"]
-    s0 = F.lit(float(nb["pi"][0])) + _dot(buckets, nb["theta"][0])
-    s1 = F.lit(float(nb["pi"][1])) + _dot(buckets, nb["theta"][1])
-    return F.when(s0 > s1, F.lit(float(nb["labels"][0]))).when(s1 > s0, F.lit(float(nb["labels"][1]))).otherwise(F.lit(0.0))
+def validity(models: DataFrame) -> DataFrame:
+    """``model_id``, ``valid`` and ``reason`` (first failing check, null if valid)."""
+    return models.select("model_id", _fault().isNull().alias("valid"), _fault().alias("reason"))
 
 
-def _groups(models: list) -> list[list]:
-    groups, current, size = [], [], 0
-    for m in models:
-        n = int(m["num_features"]) * 2
-        if current and (len(current) >= MAX_MODELS_PER_PASS or size + n > MAX_PARAMETERS_PER_PASS):
-            groups.append(current)
-            current, size = [], 0
-        current.append(m)
-        size += n
-    if current:
-        groups.append(current)
-    return groups
+def usable_models(models: DataFrame) -> DataFrame:
+    """The rows of ``models`` that pass all checks."""
+    return models.where(_fault().isNull())
 
 
-def _bucket_of(width: int):
-    # A one-argument function: transform() passes the element index to a second one.
-    return lambda h: F.pmod(h, F.lit(width))
+def _dot(buckets: Column, weights: Column) -> Column:
+    return F.aggregate(buckets, F.lit(0.0), lambda acc, b: acc + F.element_at(weights, b + 1))
 
 
-def score_with_models(messages: DataFrame, models: list, id_col: str = "msg_id", text_col: str = "text") -> DataFrame:
+def score_with_models(messages: DataFrame, models: DataFrame, id_col: str = "msg_id", text_col: str = "text") -> DataFrame:
     """One row per (model, message): ``model_id``, id, ``prediction``, ``verdict``.
 
     Each token is hashed once; every model takes the hash modulo its own
     feature width.
     """
-    hashed = messages.select(
-        id_col, F.transform(classifier_tokens(F.col(text_col)), lambda t: java_string_hash(t)).alias("_h")
+    hashed = messages.select(id_col, F.transform(classifier_tokens(F.col(text_col)), lambda t: java_string_hash(t)).alias("_h"))
+    pairs = hashed.crossJoin(models.select("model_id", "model_class", "num_features", "logistic", "bayes")).withColumn(
+        "_b", F.transform("_h", lambda h: F.pmod(h, F.col("num_features").cast("int")))
+    )
+    scored = pairs.select(
+        "model_id", id_col, "model_class", "logistic.threshold", "bayes.labels",
+        (F.coalesce("logistic.intercept", F.lit(0.0)) + _dot(F.col("_b"), F.col("logistic.weights"))).alias("margin"),
+        *[(F.col("bayes.pi")[i] + _dot(F.col("_b"), F.col("bayes.theta")[i])).alias(f"s{i}") for i in (0, 1)],
     )
-    widths = sorted({int(m["num_features"]) for m in models})
-    for f in widths:
-        hashed = hashed.withColumn(f"_b{f}", F.transform("_h", _bucket_of(f)))
-    parts = []
-    for group in _groups(models):
-        cells = [
-            F.struct(F.lit(int(m["model_id"])).cast("bigint").alias("model_id"), _prediction(m, F.col(f"_b{int(m['num_features'])}")).alias("prediction"))
-            for m in group
-        ]
-        parts.append(hashed.select(id_col, F.inline(F.array(*cells))))
-    if not parts:
-        return messages.sparkSession.createDataFrame([], f"model_id bigint, {id_col} bigint, prediction double, verdict string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
-        "model_id", id_col, "prediction",
-        F.when(F.col("prediction") == 1.0, F.lit("SPAM")).otherwise(F.lit("HAM")).alias("verdict"),
+    score = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))
+    logistic = F.when(F.col("threshold").isNull(), score).when(score > F.col("threshold"), 1.0).otherwise(0.0)
+    bayes = F.when(F.col("s0") > F.col("s1"), F.col("labels")[0]).when(F.col("s1") > F.col("s0"), F.col("labels")[1]).otherwise(0.0)
+    chosen = F.when(F.col("model_class").endswith(LOGISTIC_SUFFIX), logistic).otherwise(bayes)
+    return scored.select("model_id", id_col, chosen.alias("prediction")).withColumn(
+        "verdict", F.when(F.col("prediction") == 1.0, F.lit("SPAM")).otherwise(F.lit("HAM"))
     )

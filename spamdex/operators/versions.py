@@ -41,6 +41,17 @@ def current_documents(mail_files: DataFrame, columns: Sequence[str] = ("text",))
     return current_versions(mail_files, cols, with_row_count=False).where(F.col("text").isNotNull())
 
 
+def current_document_keys(mail_files: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """``uri`` and ``columns`` of the corpus's documents.
+
+    Only whether a text is null decides which files are documents, so a flag
+    is shuffled in place of the text.
+    """
+    version = F.struct("modified_at", "scanned_at", F.col("text").isNotNull().alias("has_text"), *columns)
+    latest = mail_files.groupBy("uri").agg(F.max(version).alias("v")).where("v.has_text")
+    return latest.select("uri", *[F.col(f"v.{c}").alias(c) for c in columns])
+
+
 def first_deliveries(inbound_mails: DataFrame, columns: Sequence[str] = ("text",)) -> DataFrame:
     """One row per ``msg_id`` from its earliest delivery (ties: greatest text).
 

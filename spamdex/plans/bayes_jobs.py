@@ -46,8 +46,8 @@ def nb_model_murmur3(spark: SparkSession, root: str) -> DataFrame:
 def _scored_test(spark, root) -> DataFrame:
     train, test = _split(spark, root)
     model = fit_naive_bayes(train)
-    margin = model.margin_from_pairs(F.col("pairs"))
-    return test.select("uri", "label", margin.alias("margin"), model.prediction(margin).alias("prediction"))
+    scored = test.select("uri", "label", model.margin_from_pairs(F.col("pairs")).alias("margin"))
+    return scored.withColumn("prediction", model.prediction(F.col("margin")))
 
 
 def nb_holdout_accuracy(spark: SparkSession, root: str) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from spamdex.functions.labels import holdout_side, path_label
 from spamdex.operators.bayes import NaiveBayesModel, fit_naive_bayes
-from spamdex.operators.features import NUM_FEATURES, bucket_pairs, token_buckets
-from spamdex.operators.versions import current_documents, first_deliveries
+from spamdex.operators.features import NUM_FEATURES, bucket_pairs, token_buckets, with_murmur3_pairs
+from spamdex.operators.versions import current_document_keys, current_documents, first_deliveries
 from spamdex.sources.tables import INBOUND_MAILS, MAIL_FILES, read_table
 
 
@@ -28,6 +28,11 @@ def mail_documents(spark: SparkSession, root: str, columns: Sequence[str] = ("te
     return current_documents(mail_files(spark, root), columns)
 
 
+def mail_document_keys(spark: SparkSession, root: str, columns: Sequence[str] = ()) -> DataFrame:
+    """``uri`` and ``columns`` of the same documents, without moving their texts."""
+    return current_document_keys(mail_files(spark, root), columns)
+
+
 def labelled_features(
     spark: SparkSession,
     root: str,
@@ -61,14 +66,16 @@ def verdict(prediction: Column) -> Column:
 def score_messages(messages: DataFrame, model, id_col: str = "msg_id", text_col: str = "text") -> DataFrame:
     """Adds ``margin``, ``prediction`` and ``verdict`` to every message row.
 
-    The message's tokens are hashed and summed against the model's literal
-    weights inside the row: no join, no shuffle. Null text gives nulls.
+    The message's tokens are hashed as the model was trained, and summed
+    against its literal weights inside the row: no join, no shuffle. Null text
+    gives nulls.
     """
-    buckets = token_buckets(F.col(text_col), model.num_features)
-    margin = F.when(F.col(text_col).isNotNull(), model.margin_from_buckets(buckets))
-    prediction = F.when(F.col(text_col).isNotNull(), model.prediction(margin))
-    return (
-        messages.withColumn("margin", margin)
-        .withColumn("prediction", prediction)
-        .withColumn("verdict", verdict(F.col("prediction")))
-    )
+    present = F.col(text_col).isNotNull()
+    if model.hash_scheme == "java":
+        scored = messages.withColumn("margin", F.when(present, model.margin_from_buckets(token_buckets(F.col(text_col), model.num_features))))
+    elif model.hash_scheme == "murmur3":
+        hashed = with_murmur3_pairs(messages, text_col, model.num_features)
+        scored = hashed.withColumn("margin", F.when(present, model.margin_from_pairs(F.col("_pairs")))).drop("_pairs", "_tokens")
+    else:
+        raise ValueError(f"unknown hash scheme {model.hash_scheme!r}")
+    return scored.withColumn("prediction", F.when(present, model.prediction(F.col("margin")))).withColumn("verdict", verdict(F.col("prediction")))

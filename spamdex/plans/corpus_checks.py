@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spamdex.functions.labels import holdout_side, path_label
 from spamdex.operators.quality import exact_duplicates, reason_counts, scan_lag, with_reason
 from spamdex.operators.versions import current_versions, delivery_counts, file_versions
-from spamdex.plans.corpus import mail_documents, mail_files
+from spamdex.plans.corpus import mail_document_keys, mail_documents, mail_files
 from spamdex.sources.storage import new_output_path
 from spamdex.sources.tables import INBOUND_MAILS, read_table
 
@@ -63,7 +63,7 @@ def label_by_path(spark: SparkSession, root: str) -> DataFrame:
 
 def class_balance_by_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Spam and ham documents per corpus under the path rule."""
-    docs = mail_documents(spark, root, ("corpus",)).select("corpus", path_label(F.col("uri")).alias("label"))
+    docs = mail_document_keys(spark, root, ("corpus",)).select("corpus", path_label(F.col("uri")).alias("label"))
     return docs.groupBy("corpus").agg(
         F.count(F.lit(1)).alias("n_docs"),
         F.count_if(F.col("label") == 1.0).alias("n_spam"),
@@ -73,19 +73,19 @@ def class_balance_by_corpus(spark: SparkSession, root: str) -> DataFrame:
 
 def mailbox_spam_share(spark: SparkSession, root: str) -> DataFrame:
     """Per collecting mailbox (null is one group): documents, spam, spam share."""
-    docs = mail_documents(spark, root, ("mailbox",)).select("mailbox", path_label(F.col("uri")).alias("label"))
+    docs = mail_document_keys(spark, root, ("mailbox",)).select("mailbox", path_label(F.col("uri")).alias("label"))
     agg = docs.groupBy("mailbox").agg(F.count(F.lit(1)).alias("n_docs"), F.count_if(F.col("label") == 1.0).alias("n_spam"))
     return agg.withColumn("spam_share", F.col("n_spam") / F.col("n_docs"))
 
 
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:
     """Reproducible 70/30 split of the documents by an md5 of their uri."""
-    return mail_documents(spark, root).select("uri", holdout_side(F.col("uri")).alias("split"))
+    return mail_document_keys(spark, root).select("uri", holdout_side(F.col("uri")).alias("split"))
 
 
 def random_holdout_split(spark: SparkSession, root: str, train_fraction: float = 0.7) -> DataFrame:
     """Unseeded random split: each document lands in train with probability 0.7."""
-    docs = mail_documents(spark, root).select("uri")
+    docs = mail_document_keys(spark, root)
     return docs.select("uri", F.when(F.rand() < train_fraction, F.lit("train")).otherwise(F.lit("test")).alias("split"))
 
 

@@ -126,7 +126,8 @@ def write_index_by_corpus(spark: SparkSession, root: str, out_path: str) -> Data
     postings = term_counts(mail_documents(spark, root, ("corpus",)), keys=("corpus",))
     index = inverted_index(postings, keys=("corpus",)).select("corpus", "word", "postings", "n_docs")
     index.write.mode("errorifexists").partitionBy("corpus").parquet(out_path)
-    return spark.read.parquet(out_path).select("corpus", "word", "postings", "n_docs")
+    # With its schema given, a corpus named like a number stays a string.
+    return spark.read.schema(index.schema).parquet(out_path).select("corpus", "word", "postings", "n_docs")
 
 
 def index_by_corpus(spark: SparkSession, root: str) -> DataFrame:

@@ -25,7 +25,9 @@ def validate_stored_models(spark: SparkSession, root: str, rejected_path: str |
 
 
 def _score(spark, root, suffix: str | None) -> DataFrame:
-    models = [m for m in usable_models(read_table(spark, root, STORED_MODELS)) if suffix is None or m["model_class"].endswith(suffix)]
+    models = usable_models(read_table(spark, root, STORED_MODELS))
+    if suffix:
+        models = models.where(F.col("model_class").endswith(suffix))
     messages = inbound_messages(spark, root).where(F.col("text").isNotNull())
     return score_with_models(messages, models)
 
