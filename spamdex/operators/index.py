@@ -53,16 +53,19 @@ def inverted_index(postings: DataFrame, id_col: str = "uri", keys: Sequence[str]
     )
 
 
-def sharded_index(postings: DataFrame, id_col: str = "uri", shards: int = 64) -> DataFrame:
-    """Map-form index split into at most ``shards`` rows per word.
+def sharded_index(postings: DataFrame, id_col: str = "uri", shard_docs: int = 256) -> DataFrame:
+    """``word``, ``shard``, ``postings`` (map of doc -> count) and ``n_docs`` of the word.
 
-    Each row holds the postings of the documents whose id hashes to that
-    shard, so no row grows past about ``n_docs / shards`` entries.
+    A word held by d documents has d / ``shard_docs`` shards, rounded up, and an
+    md5 of the document's id picks one. So rows stay about as small for the most
+    common word as for any other.
     """
-    shard = F.pmod(F.xxhash64(F.col(id_col)), F.lit(shards)).cast("int")
-    return postings.groupBy("word", shard.alias("shard")).agg(
+    number = F.conv(F.substring(F.md5(F.col(id_col)), 1, 8), 16, 10).cast("bigint")
+    sizes = postings.groupBy("word").agg(F.count(F.lit(1)).alias("n_docs"))
+    shard = F.pmod(number, F.ceil(F.col("n_docs") / shard_docs)).cast("int")
+    return postings.join(sizes, "word").groupBy("word", shard.alias("shard"), "n_docs").agg(
         F.map_from_entries(F.collect_list(F.struct(F.col(id_col), F.col("count")))).alias("postings")
-    )
+    ).select("word", "shard", "postings", "n_docs")
 
 
 def index_lines(postings: DataFrame, id_col: str = "uri") -> DataFrame:

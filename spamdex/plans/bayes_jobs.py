@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spamdex.functions.labels import md5_bucket
@@ -43,6 +43,27 @@ def nb_model_murmur3(spark: SparkSession, root: str) -> DataFrame:
     return model_table(spark, fit_naive_bayes(train, hash_scheme="murmur3"))
 
 
+# Margins above which a mail counts as spam in the sweep.
+THRESHOLDS = (-50, -20, -10, -5, -2, -1, 0, 1, 2, 5, 10, 20, 50)
+
+
+def nb_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out tp, fp, fn, tn, precision and recall for each margin threshold.
+
+    A model that has seen one class only predicts it at every threshold.
+    """
+    def counts(threshold: int) -> Column:
+        spam = F.coalesce(F.col("margin") > threshold, F.col("prediction") == 1.0)
+        cells = {"tp": (1.0, spam), "fp": (0.0, spam), "fn": (1.0, ~spam), "tn": (0.0, ~spam)}
+        found = [F.count_if((F.col("label") == label) & said).alias(name) for name, (label, said) in cells.items()]
+        return F.struct(F.lit(float(threshold)).alias("threshold"), *found)
+
+    table = _scored_test(spark, root).agg(F.array(*map(counts, THRESHOLDS)).alias("rows")).select(F.inline("rows"))
+    return table.withColumn("precision", F.try_divide("tp", F.col("tp") + F.col("fp"))).withColumn(
+        "recall", F.try_divide("tp", F.col("tp") + F.col("fn"))
+    )
+
+
 def _scored_test(spark, root) -> DataFrame:
     train, test = _split(spark, root)
     model = fit_naive_bayes(train)

@@ -16,6 +16,7 @@ from spamdex.operators.index import (
     index_lines,
     inverted_index,
     posting_lines,
+    sharded_index,
     term_counts,
     token_positions,
     top_words,
@@ -109,6 +110,11 @@ def approx_vocabulary_size(spark: SparkSession, root: str) -> DataFrame:
     return approx_distinct(words)
 
 
+def sharded_inverted_index(spark: SparkSession, root: str) -> DataFrame:
+    """The inverted index of the mail corpus in rows that stay small for common words."""
+    return sharded_index(term_counts(mail_documents(spark, root)))
+
+
 def approx_frequent_words(spark: SparkSession, root: str, support: float = 0.005) -> DataFrame:
     """Words making up at least 0.5 % of all index tokens, with their counts."""
     words = mail_documents(spark, root).select(F.explode(index_tokens(F.col("text"))).alias("word"))

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from spamdex.operators.bayes import fit_naive_bayes
 from spamdex.operators.features import bucket_pairs
+from spamdex.operators.index import sharded_index
 from spamdex.operators.merge import merge_deliveries, read_verdicts
 from spamdex.operators.stored_models import score_with_models, usable_models
+from spamdex.plans.bayes_jobs import holdout_predictions, nb_threshold_sweep
 from spamdex.plans.corpus import score_messages
 from spamdex.plans.corpus_checks import class_balance_by_corpus, holdout_split, mailbox_spam_share, random_holdout_split
 from spamdex.plans.indexing import write_index_by_corpus
@@ -125,3 +127,21 @@ def test_files_with_old_times_are_ingested(spark, scratch_dir):
         os.utime(f"{folder}/{name}", (time.time() - age_days * 86_400,) * 2)
         file_ingest_stream(spark, f"{scratch_dir}/drop", f"{scratch_dir}/out", f"{scratch_dir}/progress", trigger=NOW).awaitTermination()
     assert {r.text for r in spark.read.parquet(f"{scratch_dir}/out").collect()} == {"new.txt", "old.txt"}
+
+
+def test_shards_of_a_word_make_up_its_postings(spark):
+    rows = [(f"doc{i}", "the", i + 1) for i in range(600)] + [("doc1", "rare", 2)]
+    shards = sharded_index(spark.createDataFrame(rows, "uri string, word string, count long")).collect()
+    common = [s for s in shards if s.word == "the"]
+    assert {s.shard for s in common} == {0, 1, 2} and {s.n_docs for s in common} == {600}
+    assert sum(len(s.postings) for s in common) == 600
+    assert {d: n for s in common for d, n in s.postings.items()} == {d: n for d, w, n in rows if w == "the"}
+    assert [(s.shard, s.postings, s.n_docs) for s in shards if s.word == "rare"] == [(0, {"doc1": 2}, 1)]
+
+
+def test_threshold_sweep_counts_the_holdout(spark, small_dir):
+    mails = [(r.label == 1.0, r.margin) for r in holdout_predictions(spark, small_dir).collect()]
+    for r in nb_threshold_sweep(spark, small_dir).collect():
+        said = [(spam, margin > r.threshold) for spam, margin in mails]
+        assert (r.tp, r.fp, r.fn, r.tn) == tuple(said.count(x) for x in ((True, True), (False, True), (True, False), (False, False)))
+        assert r.precision == (r.tp / (r.tp + r.fp) if r.tp + r.fp else None)
