@@ -6,6 +6,7 @@ message with null text gets a null verdict.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Estimator
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import array_to_vector
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from spamdex.operators.features import NUM_FEATURES, bucket_pairs, dense_features
 from spamdex.plans.corpus import inbound_messages, labelled_features, score_messages, train_detector, verdict
 from spamdex.plans.logistic_jobs import train_logistic
+from spamdex.sources.files import read_whole_files
 from spamdex.sources.model_store import load_model, save_model
 from spamdex.sources.storage import new_output_path
 
@@ -25,6 +27,22 @@ def detect_spam(spark: SparkSession, root: str) -> DataFrame:
     return score_messages(inbound_messages(spark, root), model).select("msg_id", "prediction", "verdict")
 
 
+def classify_folder(spark: SparkSession, root: str, folder: str, depth: int = 3) -> DataFrame:
+    """name, verdict of every ``.txt`` file ``depth`` levels under ``folder``, empty files included.
+
+    The model is the one of :func:`detect_spam`, trained on the corpus in
+    ``root``; a missing corpus raises ``TypeError``.
+    """
+    try:
+        model = train_detector(spark, root)
+    except AnalysisException as error:
+        raise TypeError(f"no training corpus in {root}") from error
+    if not model.labels:
+        raise TypeError(f"the training corpus in {root} has no documents")
+    mails = read_whole_files(spark, folder, depth, "*.txt", include_empty=True)
+    return score_messages(mails, model).select("name", "verdict")
+
+
 def sender_spam_share(spark: SparkSession, root: str) -> DataFrame:
     """Per sender (null is one group): messages with text, spam verdicts, spam share."""
     model = train_detector(spark, root)

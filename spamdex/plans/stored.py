@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spamdex.operators.stored_models import LOGISTIC_SUFFIX, NAIVE_BAYES_SUFFIX, score_with_models, usable_models, validity
 from spamdex.plans.corpus import inbound_messages
+from spamdex.sources.model_store import read_model_folders
 from spamdex.sources.storage import new_output_path
 from spamdex.sources.tables import STORED_MODELS, read_table
 
@@ -55,3 +56,16 @@ def stored_model_spam_rates(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("n_spam", F.lit(0)).cast("bigint").alias("n_spam"),
     )
     return out.withColumn("spam_share", F.when(F.col("n_messages") > 0, F.col("n_spam") / F.col("n_messages")))
+
+
+def score_model_folders(spark: SparkSession, root: str, folder: str, rejected_path: str | None = None) -> DataFrame:
+    """model, msg_id, prediction, verdict of every model folder under ``folder`` that loads.
+
+    Folders whose metadata and parameters disagree are written to a table of
+    rejected models and score nothing.
+    """
+    models = read_model_folders(spark, folder)
+    rejected = models.join(validity(models).where(~F.col("valid")), "model_id")
+    rejected.write.mode("errorifexists").parquet(rejected_path or new_output_path(spark, "rejected_models"))
+    messages = inbound_messages(spark, root).where(F.col("text").isNotNull())
+    return score_with_models(messages, usable_models(models)).withColumnRenamed("model_id", "model")

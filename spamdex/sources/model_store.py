@@ -18,7 +18,8 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spamdex.operators.bayes import NaiveBayesModel
 from spamdex.operators.logistic import LogisticModel
@@ -70,3 +71,37 @@ def load_model(spark: SparkSession, path: str):
     if meta["class"] == LOGISTIC_CLASS:
         return LogisticModel(weights=list(row["weights"]), intercept=row["intercept"], threshold=row["threshold"], **common)
     raise ValueError(f"unknown model class {meta['class']!r}")
+
+
+# What the data files of the two kinds of models hold between them.
+PARAMETERS = (
+    "labels array<double>, pi array<double>, theta array<array<double>>, modelType string, "
+    "weights struct<type: tinyint, size: int, indices: array<int>, values: array<double>>, intercept double, threshold double"
+)
+
+
+def read_model_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per model folder under ``folder``, in the columns of the stored models table.
+
+    Reads folders as MLlib writes them. ``model_id`` is the folder's name;
+    parameters that are missing are null. Nothing is checked here.
+    """
+    def name(part: str):
+        return F.url_decode(F.replace(F.regexp_extract("_metadata.file_path", f"([^/]+)/{part}/[^/]+$", 1), F.lit("+"), F.lit("%2B")))
+
+    metadata = spark.read.text(f"{folder}/*/metadata/part-*").select(
+        name("metadata").alias("model_id"), F.from_json("value", "class string, numFeatures bigint, numClasses bigint").alias("m")
+    )
+    data = spark.read.schema(PARAMETERS).parquet(f"{folder}/*/data/part-*").select("*", name("data").alias("model_id"))
+    sparse = F.map_from_arrays("weights.indices", "weights.values")
+    filled = F.transform(F.sequence(F.lit(0), F.col("weights.size") - 1), lambda i: F.coalesce(sparse[i], F.lit(0.0)))
+    weights = F.when(F.col("weights.type") == 0, filled).otherwise(F.col("weights.values"))
+    parameters = data.select(
+        "model_id",
+        F.when(F.col("weights").isNotNull(), F.struct(weights.alias("weights"), "intercept", "threshold")).alias("logistic"),
+        F.when(F.col("labels").isNotNull(), F.struct("labels", "pi", "theta", F.col("modelType").alias("model_type"))).alias("bayes"),
+    )
+    return metadata.join(parameters, "model_id", "left").select(
+        "model_id", F.col("m.class").alias("model_class"), F.col("m.numFeatures").alias("num_features"),
+        F.col("m.numClasses").alias("num_classes"), "logistic", "bayes",
+    )
