@@ -1,15 +1,15 @@
 """Upserts into Parquet tables without a transactional table format.
 
-Two patterns:
-
-* a postings index kept with a companion ``versions`` table (uri ->
-  modified_at, scanned_at of the text indexed), so that a batch of later
-  scan rows replaces exactly the files whose version is newer, and a late
-  row carrying an older version changes nothing;
-* a verdict table that takes one day at a time, each in a folder of its
-  own, and merges them by message when read. A day whose folder is complete
-  is never merged again, so rerunning a day is a no-op, and a crash
-  mid-write leaves no committed folder behind.
+Both tables here take one batch or day at a time, each as a part of its own,
+and are merged when read:
+
+* a postings index, where every batch of scan rows adds the versions it saw and
+  their postings, and the newest version of each file counts;
+* a verdict table, merged by message.
+
+An update writes only its own rows, whatever the size of the table. Parts may
+arrive in any order, and a part that is complete is never written again, so
+rerunning one changes nothing.
 """
 
 from __future__ import annotations
@@ -19,59 +19,37 @@ from pyspark.sql import functions as F
 
 from spamdex.operators.index import term_counts
 from spamdex.operators.versions import current_versions
+from spamdex.sources.storage import finished_parts, write_part
 
 VERSION_COLUMNS = ("modified_at", "scanned_at")
 
 
-def write_index_state(rows: DataFrame, path: str) -> None:
-    """Build ``path/postings`` and ``path/versions`` from scan rows."""
+def index_scan_batch(spark: SparkSession, path: str, batch: str, rows: DataFrame) -> bool:
+    """Add the scan rows of one batch to the index at ``path``; False if ``batch`` is in it already.
+
+    The postings are written first: the versions are what makes them count.
+    """
+    if batch in finished_parts(spark, f"{path}/versions"):
+        return False
     current = current_versions(rows, ("text", *VERSION_COLUMNS), with_row_count=False)
-    current.select("uri", *VERSION_COLUMNS).write.mode("errorifexists").parquet(f"{path}/versions")
-    docs = current.where(F.col("text").isNotNull())
-    term_counts(docs).select("uri", "word", "count").write.mode("errorifexists").parquet(f"{path}/postings")
+    name = F.lit(batch).alias("batch")
+    write_part(term_counts(current.where(F.col("text").isNotNull())).select("uri", "word", "count", name), f"{path}/postings", batch)
+    write_part(current.select("uri", *VERSION_COLUMNS, name), f"{path}/versions", batch)
+    return True
 
 
-def apply_scan_batch(spark: SparkSession, state_path: str, batch: DataFrame, out_path: str) -> DataFrame:
-    """Merge later scan rows into the index state at ``state_path``; write to ``out_path``.
+def read_index_postings(spark: SparkSession, path: str) -> DataFrame:
+    """uri, word, count of each file's newest version in the index at ``path``.
 
-    A uri is replaced when its newest batch row has a greater
-    (modified_at, scanned_at) than the version indexed; its postings are
-    deleted and, unless the new text is null, rebuilt. Returns the merged
-    postings (uri, word, count).
+    A file whose newest text is null has a version but no postings.
     """
-    versions = spark.read.parquet(f"{state_path}/versions")
-    postings = spark.read.parquet(f"{state_path}/postings")
-    incoming = current_versions(batch, ("text", *VERSION_COLUMNS), with_row_count=False)
-    old = versions.select("uri", F.struct(*VERSION_COLUMNS).alias("old"))
-    newer = incoming.join(old, "uri", "left").where(
-        F.col("old").isNull() | (F.struct(*VERSION_COLUMNS) > F.col("old"))
-    ).drop("old")
-    changed = newer.select("uri")
-    kept_versions = versions.join(changed, "uri", "left_anti")
-    kept_postings = postings.join(changed, "uri", "left_anti")
-    fresh = term_counts(newer.where(F.col("text").isNotNull())).select("uri", "word", "count")
-    kept_versions.unionByName(newer.select("uri", *VERSION_COLUMNS)).write.mode("errorifexists").parquet(f"{out_path}/versions")
-    kept_postings.unionByName(fresh).write.mode("errorifexists").parquet(f"{out_path}/postings")
-    return spark.read.parquet(f"{out_path}/postings")
-
-
-def day_folder(path: str, day: str) -> str:
-    return f"{path.rstrip('/')}/day={day}"
-
-
-def committed_days(spark: SparkSession, path: str) -> list[str]:
-    """Days whose merge completed, oldest first."""
-    jvm = spark._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    days = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("day=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            days.append(name[len("day="):])
-    return sorted(days)
+    batches = finished_parts(spark, f"{path}/versions")
+    if not batches:
+        return spark.createDataFrame([], "uri string, word string, count bigint")
+    folders = finished_parts(spark, f"{path}/postings")
+    versions, postings = spark.read.parquet(*batches.values()), spark.read.parquet(*[folders[b] for b in batches])
+    newest = versions.groupBy("uri").agg(F.max(F.struct(*VERSION_COLUMNS, "batch"))["batch"].alias("batch"))
+    return postings.join(newest, ["uri", "batch"], "left_semi").select("uri", "word", "count")
 
 
 def merge_deliveries(spark: SparkSession, path: str, day: str, deliveries: DataFrame, score) -> bool:
@@ -81,7 +59,7 @@ def merge_deliveries(spark: SparkSession, path: str, day: str, deliveries: DataF
     Returns False (and changes nothing) when ``day`` is already merged. Only
     the day's own rows are written, so days may be merged in any order.
     """
-    if day in committed_days(spark, path):
+    if day in finished_parts(spark, path):
         return False
     firsts = (
         deliveries.groupBy("msg_id")
@@ -99,18 +77,18 @@ def merge_deliveries(spark: SparkSession, path: str, day: str, deliveries: DataF
         )
     )
     day_rows = score(firsts).select("msg_id", "verdict", "first_delivered_at", "last_delivered_at", "n_deliveries")
-    day_rows.write.mode("overwrite").parquet(day_folder(path, day))
+    write_part(day_rows, path, day)
     return True
 
 
 def read_verdicts(spark: SparkSession, path: str) -> DataFrame:
-    """The verdict table: per message, the rows of all committed days merged."""
-    days = committed_days(spark, path)
+    """The verdict table: per message, the rows of all finished days merged."""
+    days = finished_parts(spark, path)
     if not days:
         return spark.createDataFrame(
             [], "msg_id bigint, verdict string, first_delivered_at timestamp, last_delivered_at timestamp, n_deliveries bigint"
         )
-    rows = spark.read.parquet(*[day_folder(path, day) for day in days])
+    rows = spark.read.parquet(*days.values())
     return rows.groupBy("msg_id").agg(
         F.min(F.struct("first_delivered_at", "verdict")).getField("verdict").alias("verdict"),
         F.min("first_delivered_at").alias("first_delivered_at"),

@@ -4,13 +4,18 @@ Output folders are created under the shared folder named by the session's
 ``spark.checkpoint.dir`` (or, when that is unset, the session's table
 warehouse); every call takes a new, unique sub-folder, so two runs never
 share or overwrite output.
+
+Tables that grow by batches or days hold one folder per part. Every attempt to
+write a part takes a new folder inside it, and readers use the first one that
+was finished, so a part can be written again after a crash and nothing is ever
+overwritten or removed.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from spamdex.session import checkpoint_dir
 
@@ -21,3 +26,24 @@ def new_output_path(spark: SparkSession, name: str) -> str:
     if not base:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster; jobs write their tables there")
     return f"{base.rstrip('/')}/spamdex/{name}-{uuid.uuid4().hex}"
+
+
+def write_part(df: DataFrame, path: str, part: str) -> None:
+    """Write ``df`` as ``part`` of the table at ``path``."""
+    df.write.parquet(f"{path.rstrip('/')}/{part}/{uuid.uuid4().hex}")
+
+
+def finished_parts(spark: SparkSession, path: str) -> dict[str, str]:
+    """Name and folder of every part of the table at ``path`` that was written to its end."""
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return {}
+    parts: dict[str, str] = {}
+    for part in fs.listStatus(root):
+        tries = sorted(t.getPath().toString() for t in fs.listStatus(part.getPath()))
+        done = [t for t in tries if fs.exists(jvm.org.apache.hadoop.fs.Path(t, "_SUCCESS"))]
+        if done:
+            parts[part.getPath().getName()] = done[0]
+    return dict(sorted(parts.items()))

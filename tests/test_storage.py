@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from spamdex.operators.bayes import fit_naive_bayes
 from spamdex.operators.features import bucket_pairs
-from spamdex.operators.merge import apply_scan_batch, merge_deliveries, read_verdicts, write_index_state
+from spamdex.operators.merge import index_scan_batch, merge_deliveries, read_index_postings, read_verdicts
 from spamdex.operators.index import term_counts
 from spamdex.operators.stored_models import validity
 from spamdex.operators.versions import current_documents
 from spamdex.plans.corpus import score_messages
 from spamdex.sources.files import read_whole_files
 from spamdex.sources.model_store import load_model, save_model
+from spamdex.sources.storage import finished_parts, write_part
 from spamdex.sources.tables import read_table
 
 
@@ -66,9 +67,23 @@ def test_incremental_index_update_equals_rebuild(spark, odd_dir, scratch_dir):
     cut = rows.select(F.percentile_approx(F.unix_micros("scanned_at"), 0.5)).collect()[0][0]
     before = rows.where(F.unix_micros("scanned_at") < cut)
     after = rows.where(F.unix_micros("scanned_at") >= cut)
-    write_index_state(before, f"{scratch_dir}/state")
-    merged = apply_scan_batch(spark, f"{scratch_dir}/state", after, f"{scratch_dir}/merged")
-    assert _postings(merged) == _postings(term_counts(current_documents(rows)))
+    want = _postings(term_counts(current_documents(rows)))
+    for order in ("forward", "backward"):
+        state = f"{scratch_dir}/{order}"
+        for name, batch in [("early", before), ("late", after)][:: 1 if order == "forward" else -1]:
+            assert index_scan_batch(spark, state, name, batch)
+        assert not index_scan_batch(spark, state, "early", after)
+        assert _postings(read_index_postings(spark, state)) == want
+
+
+def test_a_part_is_read_once_and_only_if_finished(spark, scratch_dir):
+    assert finished_parts(spark, f"{scratch_dir}/none") == {}
+    for _ in range(2):  # a batch written again after a crash
+        write_part(spark.range(3), scratch_dir, "batch-1")
+    os.makedirs(f"{scratch_dir}/batch-2/unfinished")
+    parts = finished_parts(spark, scratch_dir)
+    assert list(parts) == ["batch-1"]
+    assert spark.read.parquet(*parts.values()).count() == 3
 
 
 def test_verdict_merge_by_day_equals_one_merge_and_reruns_are_noops(spark, odd_dir, features_model, scratch_dir):
