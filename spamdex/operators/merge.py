@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from spamdex.operators.index import term_counts
 from spamdex.operators.versions import current_versions
-from spamdex.sources.storage import finished_parts, write_part
+from spamdex.sources.storage import finished_part, finished_parts, write_part
 
 VERSION_COLUMNS = ("modified_at", "scanned_at")
 
@@ -29,7 +29,7 @@ def index_scan_batch(spark: SparkSession, path: str, batch: str, rows: DataFrame
 
     The postings are written first: the versions are what makes them count.
     """
-    if batch in finished_parts(spark, f"{path}/versions"):
+    if finished_part(spark, f"{path}/versions", batch):
         return False
     current = current_versions(rows, ("text", *VERSION_COLUMNS), with_row_count=False)
     name = F.lit(batch).alias("batch")
@@ -59,7 +59,7 @@ def merge_deliveries(spark: SparkSession, path: str, day: str, deliveries: DataF
     Returns False (and changes nothing) when ``day`` is already merged. Only
     the day's own rows are written, so days may be merged in any order.
     """
-    if day in finished_parts(spark, path):
+    if finished_part(spark, path, day):
         return False
     firsts = (
         deliveries.groupBy("msg_id")

@@ -33,17 +33,20 @@ def write_part(df: DataFrame, path: str, part: str) -> None:
     df.write.parquet(f"{path.rstrip('/')}/{part}/{uuid.uuid4().hex}")
 
 
+def _listed(spark: SparkSession, path: str) -> list[str]:
+    """The folders and files directly under ``path``, none if it doesn't exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(f.getPath().toString() for f in fs.listStatus(folder)) if fs.exists(folder) else []
+
+
+def finished_part(spark: SparkSession, path: str, part: str) -> str | None:
+    """Folder of the first finished copy of ``part``, or None."""
+    tries = _listed(spark, f"{path.rstrip('/')}/{part}")
+    return next((t for t in tries if f"{t}/_SUCCESS" in _listed(spark, t)), None)
+
+
 def finished_parts(spark: SparkSession, path: str) -> dict[str, str]:
     """Name and folder of every part of the table at ``path`` that was written to its end."""
-    jvm = spark._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return {}
-    parts: dict[str, str] = {}
-    for part in fs.listStatus(root):
-        tries = sorted(t.getPath().toString() for t in fs.listStatus(part.getPath()))
-        done = [t for t in tries if fs.exists(jvm.org.apache.hadoop.fs.Path(t, "_SUCCESS"))]
-        if done:
-            parts[part.getPath().getName()] = done[0]
-    return dict(sorted(parts.items()))
+    names = [p.rsplit("/", 1)[1] for p in _listed(spark, path)]
+    return {n: folder for n in names if (folder := finished_part(spark, path, n))}
