@@ -27,8 +27,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the byte network thinks good."""
-    return keep_likely_good(docs, read_table(spark, root, LABELS))
+    """Documents that the byte network thinks good; it learns from the whole table, bad documents included."""
+    return keep_likely_good(docs, read_table(spark, root, LABELS), read_table(spark, root, DOCUMENTS))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -127,6 +127,7 @@ def held_out(doc_id: Column | str) -> Column:
 def fit_quality_network(docs: DataFrame, labels: DataFrame, per_label: int = 1200, chunks_each: int = 12) -> ByteNetwork | None:
     """Train on at most ``per_label`` documents of each label, none of them held out.
 
+    Labels of documents that ``docs`` lacks don't count towards ``per_label``.
     A long training document is represented by ``chunks_each`` of its chunks,
     spread over its whole length; scoring always covers all of them. Returns
     None if the labels don't hold both kinds.
@@ -140,7 +141,7 @@ def fit_quality_network(docs: DataFrame, labels: DataFrame, per_label: int = 120
 
         return pd.Series([some(t) for t in texts])
 
-    marks = labels.where("quality in (0, 1)").where(~held_out("doc_id"))
+    marks = labels.where("quality in (0, 1)").where(~held_out("doc_id")).join(docs.select("doc_id"), "doc_id", "left_semi")
     picks = [marks.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for q in (0, 1)]
     chosen = F.broadcast(picks[0].union(picks[1]).select(F.col("doc_id").alias("labelled_id"), "quality"))
     joined = docs.join(chosen, F.col("doc_id") == F.col("labelled_id")).select("doc_id", "quality", utf8("text").alias("text"))
@@ -162,9 +163,14 @@ def score_quality(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= KEEP_SCORE).cast("int"))
 
 
-def keep_likely_good(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
-    """The documents that score ``KEEP_SCORE`` or more, with all their columns."""
-    network = fit_quality_network(docs, labels, **options)
+def keep_likely_good(docs: DataFrame, labels: DataFrame, labelled: DataFrame | None = None, **options) -> DataFrame:
+    """The documents that score ``KEEP_SCORE`` or more, with all their columns.
+
+    The network learns from ``labelled``, or from ``docs`` if that is not given.
+    Documents that were filtered before hold few bad examples to learn from, so
+    pass the unfiltered ones then.
+    """
+    network = fit_quality_network(docs if labelled is None else labelled, labels, **options)
     return docs.where(network.score() >= KEEP_SCORE) if network else docs
 
 
