@@ -7,7 +7,7 @@ The identifiers found, in their order, are then matched against ordered rules.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +17,9 @@ from spamdex.llm.licence_texts import RULES, SENTENCES
 from spamdex.sources.tables import DOCUMENTS, read_table
 
 # Every known sentence holds one of these, so other texts need no closer look.
-HINT = re.compile(r"licen[sc]ed?\b|permission|copyright|redistribut|rights reserved|public domain|as is\b|mit license", re.I)
-END = re.compile(r"[.:;!?,]*(?:(?<=[.:;!?])\s+|\n\s*\n)")
+HINT = re.compile(r"licen[sc]ed?\b|permission|copyright|redistribut|rights\W+reserved|public\W+domain|as\W+is\b", re.I)
+# After the end mark of a sentence or part of one, and after each line.
+CUT = re.compile(r"(?<=[.:;!?])\s+|\n")
 FOUND = "array<struct<licence: string, sentences: array<string>, start: int>>"
 
 
@@ -34,47 +35,43 @@ def _entries(text: str) -> list[tuple[str, str]]:
 KNOWN = {normalised(text): name for name, text in _entries(SENTENCES)}
 LICENCE_RULES = [(licence, names.split()) for licence, names in _entries(RULES)]
 MOST_WORDS = max(len(s.split()) for s in KNOWN)
-
-
-def sentences_near_hints(text: str) -> Iterator[tuple[int, str]]:
-    """(start, sentence) of the sentences around hints, and of their single lines and runs of lines."""
-    bounds = [0, *(m.end() for m in END.finditer(text)), len(text)]
-    hints, at = [m.start() for m in HINT.finditer(text)], 0
-    for start, end in zip(bounds, bounds[1:], strict=False):
-        while at < len(hints) and hints[at] < start:
-            at += 1
-        if at == len(hints):
-            return
-        if hints[at] < end:
-            yield start, text[start:end]
+FIRST_WORDS = {s.split()[0] for s in KNOWN}
 
 
 def known_sentences(text: str) -> list[tuple[int, str]]:
     """(start, identifier) of the known licence sentences, in order.
 
-    A sentence may be broken over lines, and lines before or after it may lack
-    an end mark; so runs of lines are looked up too, longest first.
+    A known sentence may hold end marks itself, be broken over lines or stand
+    beside lines that lack an end mark. So the text is cut at all of these, and
+    runs of pieces near hints are looked up, longest first.
     """
-    found = []
-    for start, sentence in sentences_near_hints(text):
-        if name := KNOWN.get(normalised(sentence)):
-            found.append((start, name))
-            continue
-        lines = [m for m in re.finditer(r"[^\n]+", sentence)]
-        words = [normalised(m[0]) for m in lines]
-        first = 0
-        while first < len(lines):
-            best, run, size = 0, [], 0
-            for last in range(first, len(lines)):
-                run.append(words[last])
-                size += words[last].count(" ") + 1 if words[last] else 0
-                if size > MOST_WORDS:
-                    break
-                if name := KNOWN.get(" ".join(filter(None, run))):
-                    best, kind = last + 1, name
+    bounds = [0, *(m.end() for m in CUT.finditer(text)), len(text)]
+    words: dict[int, list[str]] = {}
+
+    def words_of(piece: int) -> list[str]:
+        if piece not in words:
+            words[piece] = normalised(text[bounds[piece] : bounds[piece + 1]]).split()
+        return words[piece]
+
+    found, done = [], 0
+    for hint in HINT.finditer(text):
+        at = bisect_right(bounds, hint.start()) - 1
+        first, size = at, 0
+        while first > done and (size := size + len(words_of(first - 1))) < MOST_WORDS:
+            first -= 1
+        for start in range(max(first, done), at + 1):
+            if start < done or not words_of(start) or words_of(start)[0] not in FIRST_WORDS:
+                continue
+            run, best, last = [], 0, start
+            while last < len(bounds) - 1 and len(run) + len(words_of(last)) <= MOST_WORDS:
+                run += words_of(last)
+                last += 1
+                if name := KNOWN.get(" ".join(run)):
+                    best, kind = last, name
             if best:
-                found.append((start + lines[first].start(), kind))
-            first = max(best, first + 1)
+                found.append((bounds[start], kind))
+                done = best
+        done = max(done, at + 1)
     return found
 
 
