@@ -15,13 +15,42 @@ from spamdex.sources.tables import PAGES, read_table
 
 # Site rules name a host, which includes its subdomains, and the start of a path.
 SITE_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
-# Pattern rules match anywhere in host and path; * stands for any characters and
-# ^ for a separator or the end. They judge what no site rule does.
+# Unwanted kinds of sites: words that block an address wherever they stand in it,
+# and words that do so only in the host, since pages of other sites write about them.
+UNWANTED = {
+    "betting": (
+        "casino casinos sportsbook sportsbooks jackpots freespins",
+        "bet bets betting bookmaker bookmakers gambling gamble wager wagers poker roulette blackjack baccarat slots jackpot bingo lottery",
+    ),
+    "advertising and tracking": (
+        "adserver adservers adserv adservice adclick popunder popunders doubleclick",
+        "ad ads adv advert adverts advertising adsystem adnetwork adexchange banners popup popups popads clicktrack tracker trackers tracking "
+        "telemetry affiliates spam spammer spammers",
+    ),
+    "adult": (
+        "xxx porn porno pornos camgirls sexcam sexcams",
+        "adult adults sex sexy nude nudes nsfw erotic erotica escort escorts hentai milf fetish hookup hookups",
+    ),
+    "pharmacy": (
+        "buyviagra buycialis cheapmeds",
+        "pills viagra cialis levitra kamagra sildenafil tadalafil tramadol xanax valium ambien phentermine oxycontin steroids meds rx",
+    ),
+    "malware": (
+        "phishing malware warez keygen keygens",
+        "phish ransomware spyware adware keylogger keyloggers botnet botnets trojan rootkit cracks cracked nulled serialz stealer",
+    ),
+}
+# Pattern rules match anywhere in host and path, or with | in front in the host
+# only; * stands for any characters and ^ for a separator or the end. They judge
+# what no site rule does.
 PATTERN_RULES = (
-    ("block", "^cheap-pills^"), ("block", "^spam-farm^"), ("block", "^casino^"), ("block", "^adserver^"),
-    ("block", "^phishing^"), ("block", "^malware^"), ("block", "^warez^"), ("block", "^xxx^"), ("allow", "^casino^*^museum^"),
+    *(("block", f"^{word}^") for anywhere, _ in UNWANTED.values() for word in anywhere.split()),
+    *(("block", f"|^{word}^") for _, in_host in UNWANTED.values() for word in in_host.split()),
+    ("allow", "^casino^*^museum^"), ("allow", "^adult^education^"), ("allow", "^adult^learning^"), ("allow", "^adult^literacy^"),
+    ("allow", "^sex^education^"), ("allow", "^gambling^help^"), ("allow", "^gambling^addiction^"), ("allow", "^gambling^commission^"),
 )
 TOKEN = "[a-z0-9]+"
+EDGE = "(?:^|[^a-z0-9]|$)"
 
 
 def host_of(url: Column) -> Column:
@@ -55,7 +84,8 @@ def rule_table(spark: SparkSession, site_rules=SITE_RULES, pattern_rules=PATTERN
         return spark.sql("SELECT '' AS rule, '' AS verdict, true AS site, '' AS pattern, array('') AS literals WHERE false")
     rule, slash = F.col("rule"), F.instr("rule", "/")
     site = F.concat(F.lit(r"(?s)^(?:[^/]*\.)?"), F.regexp_replace(rule, r"([^A-Za-z0-9])", r"\\$1"))
-    pattern = F.replace(F.replace(_quoted(rule), F.lit("*"), F.lit(".*")), F.lit("^"), F.lit("(?:^|[^a-z0-9]|$)"))
+    pattern = F.replace(F.replace(_quoted(rule), F.lit("*"), F.lit(".*")), F.lit("^"), F.lit(EDGE))
+    pattern = F.when(rule.startswith("|^"), F.replace(pattern, F.lit(rf"\|{EDGE}"), F.lit("^(?:[^/]*[^a-z0-9/])?"))).otherwise(pattern)
     # A token is whole if the characters next to it are neither * nor missing; a site rule's host may start the text.
     whole = F.regexp_extract_all(
         F.when(F.col("site"), F.concat(F.lit("/"), rule)).otherwise(rule), F.lit(rf"(?<=[^a-z0-9*])({TOKEN})(?=[^a-z0-9*])"), F.lit(1)

@@ -39,6 +39,16 @@ def test_site_rules_match_plain_ones(spark):
     assert url_filter.judge_urls(pages.limit(0), url_filter.rule_table(spark)).isEmpty()
 
 
+def test_unwanted_kinds_of_sites_are_blocked(spark):
+    # Addresses made up for the test.
+    unwanted = ["http://free-bets.example.org/en/1", "http://m.ads-track.example.org", "http://best-poker.de/", "http://ads.a.de/x", "http://nudes.b.de/?q",
+                "http://viagra.c.de/", "http://x.de/adserver/1", "http://my-spyware.d.de/", "http://BETS.de/"]
+    wanted = ["http://news.de/malicious", "http://health.de/pills/", "http://a.de/poker", "http://loads.de/", "http://adult-education.de/", "http://betsy.de/bets"]
+    pages = spark.createDataFrame(list(enumerate(unwanted + wanted)), "page_id long, url string")
+    rows = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, url_filter.rule_table(spark)).collect()}
+    assert [rows[i] for i in range(len(rows))] == ["block"] * len(unwanted) + ["allow"] * len(wanted)
+
+
 def test_url_verdicts_use_no_python(spark, small_dir):
     plan = url_filter.page_url_verdicts(spark, small_dir)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
