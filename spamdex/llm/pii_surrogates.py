@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import unicodedata
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -25,33 +26,81 @@ LETTERS = (
     "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèìòùâêîôûäëïöü",
     "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ",
     "αεηιουω", "βγδζθκλμνξπρστφχψ",
+    "王李张刘陈杨黄赵吴周徐孙马朱胡郭何高林罗郑梁谢宋唐许韩冯邓曹彭曾", "伟芳娜敏静丽强磊军洋勇艳杰娟涛明超秀霞平刚桂英华玉兰红建国文志",
 )
+# Scripts whose letters are exchanged within one range; those of others within 128 neighbouring characters.
+WIDE_SCRIPTS = {"CJK": range(0x4E00, 0xA000), "HANGUL": range(0xAC00, 0xD7A4)}
 # Given names by script and gender.
 GIVEN_NAMES = {
-    "latin male": "James John Robert Michael David Richard Thomas Charles Daniel Matthew Peter Paul Mark Carlos Pierre Hans Jürgen Antonio",
-    "latin female": "Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Nancy Laura Julia Sophie Claire Ingrid Carmen Lucía",
-    "cyrillic male": "Иван Пётр Сергей Алексей Дмитрий Николай Андрей Михаил Владимир Юрий",
-    "cyrillic female": "Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана Екатерина Людмила",
-    "greek male": "Γιώργος Νίκος Δημήτρης Κώστας Γιάννης Παναγιώτης",
-    "greek female": "Μαρία Ελένη Κατερίνα Βασιλική Σοφία Αγγελική",
+    "latin male": (
+        "James John Robert Michael David Richard Thomas Charles Daniel Matthew Peter Paul Mark Carlos Pierre Hans Jürgen Antonio "
+        "William Joseph Christopher Anthony Donald Steven Stephen Andrew Kenneth Joshua Kevin Brian George Edward Ronald Timothy Jason Jeffrey "
+        "Ryan Jacob Gary Nicholas Eric Jonathan Larry Justin Scott Brandon Benjamin Samuel Gregory Alexander Patrick Jack Dennis Jerry Tyler "
+        "Aaron Jose Adam Nathan Henry Douglas Zachary Kyle Noah Ethan Jeremy Walter Keith Roger Terry Sean Gerald Carl Harold Dylan Arthur "
+        "Lawrence Jesse Bryan Billy Bruce Gabriel Joe Logan Alan Juan Albert Willie Elijah Wayne Randy Vincent Liam Oliver Lucas Mason Oscar "
+        "Simon Martin Philip Phillip Hugo Leo Felix Max Ian Graham Nigel Stuart Colin Neil Derek Craig Tom Tim Jim Bob Mike Dave Steve Chris "
+        "Luis Miguel Jorge Pedro Manuel Francisco Javier Diego Pablo Fernando Sergio Rafael Alejandro Andrés José Jesús João Paulo Tiago "
+        "Jean Jacques François Michel Philippe Alain Louis Antoine Nicolas Julien Olivier Laurent Stéphane Guillaume Thierry "
+        "Klaus Wolfgang Stefan Andreas Matthias Uwe Dieter Günter Heinz Karl Friedrich Jens Sven Lars Erik Anders Johan Björn Olaf Nils "
+        "Giovanni Giuseppe Marco Luca Francesco Alessandro Andrea Matteo Lorenzo Roberto Paolo Mario Jan Piotr Krzysztof Tomasz Marek Pavel "
+        "Mehmet Mustafa Ahmet Ali Hassan Hussein Omar Ibrahim Mohammed Muhammad Ahmed Yusuf Raj Rahul Amit Sanjay Vijay Arjun Wei Hiroshi Kenji"
+    ),
+    "latin female": (
+        "Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Nancy Laura Julia Sophie Claire Ingrid Carmen Lucía "
+        "Emily Lisa Betty Margaret Sandra Ashley Kimberly Donna Michelle Carol Amanda Melissa Deborah Stephanie Rebecca Sharon Cynthia Kathleen "
+        "Amy Angela Shirley Anna Brenda Pamela Emma Nicole Helen Samantha Katherine Christine Debra Rachel Carolyn Janet Catherine Maria Heather "
+        "Diane Ruth Julie Olivia Joyce Victoria Kelly Christina Lauren Joan Evelyn Judith Megan Cheryl Andreia Hannah Jacqueline Martha Gloria "
+        "Teresa Ann Sara Madison Frances Kathryn Janice Abigail Alice Judy Sophia Denise Amber Doris Marilyn Danielle Beverly Isabella Theresa "
+        "Diana Natalie Brittany Charlotte Marie Kayla Alexis Lori Jane Kate Lucy Ellen Fiona Louise Chloe Zoe Mia Ella Amelia Isabel Eleanor "
+        "Sofia Ana Elena Marta Pilar Rosa Lucia María Cristina Beatriz Raquel Silvia Paula Inés Camille Isabelle Nathalie Sylvie Monique Valérie "
+        "Hélène Céline Amélie Chantal Brigitte Ursula Petra Sabine Monika Renate Heike Katrin Anja Greta Astrid Karin Birgit Sigrid Freya Liv "
+        "Giulia Chiara Francesca Valentina Federica Agnieszka Katarzyna Małgorzata Ewa Fatima Aisha Ayşe Fatma Zeynep Leila Layla Priya Anjali "
+        "Sunita Deepa Lakshmi Mei Yuki Sakura Keiko Yoko"
+    ),
+    "cyrillic male": (
+        "Иван Пётр Сергей Алексей Дмитрий Николай Андрей Михаил Владимир Юрий Александр Максим Артём Евгений Виктор Игорь Олег Павел Роман "
+        "Константин Антон Денис Кирилл Илья Василий Григорий Борис Анатолий Вячеслав Станислав Фёдор Егор Никита Тарас Богдан"
+    ),
+    "cyrillic female": (
+        "Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана Екатерина Людмила Анастасия Дарья Юлия Виктория Ксения Галина Валентина Марина "
+        "Нина Оксана Алина Полина Александра Евгения Лариса Тамара Зинаида Алёна Софья Варвара"
+    ),
+    "greek male": "Γιώργος Νίκος Δημήτρης Κώστας Γιάννης Παναγιώτης Βασίλης Χρήστος Θανάσης Μιχάλης Αντώνης Σπύρος Στέλιος Ανδρέας Πέτρος",
+    "greek female": "Μαρία Ελένη Κατερίνα Βασιλική Σοφία Αγγελική Γεωργία Δήμητρα Ιωάννα Αναστασία Χριστίνα Ευαγγελία Κωνσταντίνα Άννα Ειρήνη",
+}
+# Scripts without capitals don't show which word after a name belongs to it, so there the given name stands alone.
+UNCASED_NAMES = {
+    "arabic male": "محمد أحمد محمود مصطفى إبراهيم يوسف عبدالله",
+    "arabic female": "فاطمة عائشة مريم زينب خديجة ياسمين",
+    "hebrew male": "משה אברהם יצחק יעקב דוד יוסף שמואל",
+    "hebrew female": "רחל רבקה מרים אסתר תמר יעל",
 }
 # Forms of address that announce a name.
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Señor Señora Господин Госпожа Κύριος Κυρία"
+TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Señor Señora Господин Госпожа Κύριος Κυρία السيد السيدة מר גברת"
 # Endings of surnames that show the gender.
 SURNAME_ENDINGS = ("ова", "ева", "ина", "ская", "ов", "ев", "ин", "ский")
 
-NAME_LISTS = {name: names.split() for names in GIVEN_NAMES.values() for name in names.split()}
-CAPITALISED = r"[^\W\d_a-zà-öø-ÿа-яёα-ω][^\W\d_]{1,39}"
+NAME_LISTS = {name: names.split() for names in (*GIVEN_NAMES.values(), *UNCASED_NAMES.values()) for name in names.split()}
+CASED, UNCASED = (" ".join(table.values()).split() for table in (GIVEN_NAMES, UNCASED_NAMES))
+CAPITALISED = r"[^\W\d_a-zà-öø-ÿа-яёα-ω](?:[^\W\d_]{1,39}|(?<=[\u4e00-\u9fff]))"
+# The first letters come first, so that most words need no look at the lists.
 NAME = re.compile(
-    rf"\b(?:{'|'.join(TITLES.split())})\b\.? {CAPITALISED}(?: {CAPITALISED})?|\b(?:{'|'.join(NAME_LISTS)}) {CAPITALISED}"
+    rf"\b(?=[{''.join(sorted({w[0] for w in (*TITLES.split(), *NAME_LISTS)}))}])(?:(?:{'|'.join(TITLES.split())})\b\.? {CAPITALISED}(?: {CAPITALISED})?"
+    rf"|(?:{'|'.join(CASED)}) {CAPITALISED}|(?:{'|'.join(UNCASED)})\b)"
 )
 EMAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63}){1,8}")
-# Hexadecimal keys, other long mixtures of letters and digits, and bank account numbers.
+# Hexadecimal keys, other long mixtures of letters and digits, access keys in capitals, and bank account numbers.
 SECRET = re.compile(
     r"(?<![A-Za-z0-9])(?=[A-Za-z]{0,99}[0-9])(?=[0-9]{0,99}[A-Za-z])"
-    r"(?:[0-9a-f]{24,}|[0-9A-F]{24,}|[A-Za-z0-9]{32,}|[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30})(?![A-Za-z0-9])"
+    r"(?:[0-9a-f]{24,}|[0-9A-F]{24,}|[A-Za-z0-9]{32,}|[A-Z0-9]{20,}|[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30})(?![A-Za-z0-9])"
 )
 ADDRESS = re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)")
+# Eight groups, or fewer around a double colon.
+ADDRESS_6 = re.compile(
+    r"(?<![\w:.])(?=[a-f:]{0,39}[0-9])(?:(?:[0-9a-f]{1,4}:){7}[0-9a-f]{1,4}|(?:[0-9a-f]{1,4}:){1,6}(?::[0-9a-f]{1,4}){1,6}"
+    r"|(?:[0-9a-f]{1,4}:){2,7}:|:(?::[0-9a-f]{1,4}){2,7})(?![\w:])", re.I | re.A
+)
+NATIONAL_ID = re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])")
 CARD = re.compile(r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])")
 PHONE = re.compile(
     r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\) ?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}([.-])\d{3}\1\d{4})(?!\w)"
@@ -82,11 +131,31 @@ def _moved(value: int, size: int, key: bytes) -> int:
     return _shuffled((_shuffled(value, size, key) + step) % size, size, key, back=True)
 
 
+def _plain(c: str) -> bool:
+    """Whether the character is in lower case, if its script has cases, and keeps its length in upper case."""
+    return c.lower() == c and len(c.upper()) == 1 and c.upper().lower() == c
+
+
+@lru_cache(maxsize=10_000)
+def _alphabet(c: str) -> str:
+    """The letters or digits that may replace ``c``; each of them has the same alphabet."""
+    if known := next((s for s in (*LETTERS, "0123456789") if c in s), ""):
+        return known
+    if not c.isalnum() or not _plain(c):
+        return ""
+    script, kind = unicodedata.name(c, "").split(" ")[0].split("-")[0], unicodedata.category(c)
+    near = WIDE_SCRIPTS.get(script, ())
+    near = near if ord(c) in near else range(ord(c) & ~127, (ord(c) | 127) + 1)
+    like = (x for x in map(chr, near) if unicodedata.category(x) == kind and unicodedata.name(x, "").split(" ")[0].split("-")[0] == script)
+    return "".join(x for x in like if _plain(x) and not any(x in s for s in (*LETTERS, "0123456789")))
+
+
 def _respelt(text: str, key: bytes) -> str:
     """Letters and digits of ``text`` exchanged within their class; case and all else stay."""
-    sets = [next((s for s in (*LETTERS, "0123456789") if c in s), "") for c in text.lower()]
+    lower = [c.lower() if len(c.lower()) == 1 else c for c in text]
+    sets = [_alphabet(c) for c in lower]
     value, size = 0, 1
-    for c, letters in zip(text.lower(), sets, strict=True):
+    for c, letters in zip(lower, sets, strict=True):
         if letters:
             value, size = value * len(letters) + letters.index(c), size * len(letters)
     value, out = _moved(value, size, key), []
@@ -112,6 +181,13 @@ def _new_address(text: str, key: bytes) -> str:
     return ".".join(str(b) for b in _moved(value, 1 << 32, key).to_bytes(4, "big"))
 
 
+def _new_address_6(text: str, key: bytes) -> str:
+    """The colons stay where they are."""
+    digits = text.replace(":", "")
+    new = iter(f"{_moved(int(digits, 16), 16 ** len(digits), key):0{len(digits)}x}")
+    return "".join(c if c == ":" else next(new) for c in text)
+
+
 def _new_secret(text: str, key: bytes) -> str:
     """Hexadecimal secrets stay hexadecimal, in the same case."""
     if re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", text):
@@ -131,6 +207,8 @@ KINDS: tuple[tuple[str, re.Pattern, Callable[[str, bytes], str]], ...] = (
     ("email", EMAIL, _new_email),
     ("secret", SECRET, _new_secret),
     ("ip_address", ADDRESS, _new_address),
+    ("ip6_address", ADDRESS_6, _new_address_6),
+    ("national_id", NATIONAL_ID, _respelt),
     ("card", CARD, _respelt),
     ("phone", PHONE, _respelt),
 )
@@ -178,7 +256,7 @@ def replace_entities(text: str | None, key: bytes) -> tuple[str | None, int]:
     out, last = [], 0
     for start, end, kind in places:
         value = text[start:end]
-        same = (kind, value.lower() if kind == "email" else value)
+        same = (kind, value.lower() if kind in ("email", "ip6_address") else value)
         if same not in given:
             turn = 0
             while (new := surrogate(*same, key, turn)) in used:
