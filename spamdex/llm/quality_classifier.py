@@ -47,12 +47,15 @@ class ByteNetwork:
 
     def strongest(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's largest response per chunk and where it is."""
-        span = CHUNK - WIDTH + 1
-        response = self.table[0].take(chunks[:, :span], axis=0)
-        for k in range(1, WIDTH):
-            response += self.table[k].take(chunks[:, k : k + span], axis=0)
-        place = response.argmax(axis=1)
-        return np.take_along_axis(response, place[:, None], 1)[:, 0] + self.bias, place
+        span, tops, places = CHUNK - WIDTH + 1, [], []
+        for at in range(0, len(chunks), BATCH):
+            part = chunks[at : at + BATCH]
+            response = self.table[0].take(part[:, :span], axis=0)
+            for k in range(1, WIDTH):
+                response += self.table[k].take(part[:, k : k + span], axis=0)
+            places.append(response.argmax(axis=1))
+            tops.append(np.take_along_axis(response, places[-1][:, None], 1)[:, 0] + self.bias)
+        return np.concatenate(tops), np.concatenate(places)
 
     def pooled(self, chunks: np.ndarray) -> np.ndarray:
         """Mean over the chunks of the filters' strongest positive responses."""
@@ -124,32 +127,21 @@ def held_out(doc_id: Column | str) -> Column:
     return F.coalesce(F.crc32((F.col(doc_id) if isinstance(doc_id, str) else doc_id).cast("string")) % 5 == 0, F.lit(False))
 
 
-def fit_quality_network(docs: DataFrame, labels: DataFrame, per_label: int = 1200, chunks_each: int = 12) -> ByteNetwork | None:
+def fit_quality_network(docs: DataFrame, labels: DataFrame, per_label: int = 1200) -> ByteNetwork | None:
     """Train on at most ``per_label`` documents of each label, none of them held out.
 
     Labels of documents that ``docs`` lacks don't count towards ``per_label``.
-    A long training document is represented by ``chunks_each`` of its chunks,
-    spread over its whole length; scoring always covers all of them. Returns
-    None if the labels don't hold both kinds.
+    Training covers the whole texts, as scoring does. Returns None if the labels
+    don't hold both kinds.
     """
-
-    @F.pandas_udf("binary")
-    def spread(texts: pd.Series) -> pd.Series:
-        def some(text: bytes | None) -> bytes:
-            chunks = chunks_of(text)
-            return chunks[np.unique(np.linspace(0, len(chunks) - 1, chunks_each).astype(int))].tobytes()
-
-        return pd.Series([some(t) for t in texts])
-
     marks = labels.where("quality in (0, 1)").where(~held_out("doc_id")).join(docs.select("doc_id"), "doc_id", "left_semi")
     picks = [marks.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for q in (0, 1)]
     chosen = F.broadcast(picks[0].union(picks[1]).select(F.col("doc_id").alias("labelled_id"), "quality"))
-    joined = docs.join(chosen, F.col("doc_id") == F.col("labelled_id")).select("doc_id", "quality", utf8("text").alias("text"))
-    rows = joined.select("doc_id", "quality", spread("text").alias("chunks")).toPandas().sort_values(["doc_id", "chunks"])
+    joined = docs.join(chosen, F.col("doc_id") == F.col("labelled_id"))
+    rows = joined.select("doc_id", "quality", utf8("text").alias("text")).toPandas().sort_values(["doc_id", "text"])
     if rows.quality.nunique() < 2:
         return None
-    texts = [np.frombuffer(c, np.uint8).reshape(-1, CHUNK) for c in rows.chunks]
-    return train_network(texts, rows.quality.to_numpy())
+    return train_network([chunks_of(t) for t in rows.text], rows.quality.to_numpy())
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
