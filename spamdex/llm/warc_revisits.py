@@ -41,8 +41,9 @@ def resolve_revisits(captures: DataFrame, slice_seconds: int = SLICE_SECONDS) ->
 
     ``captures`` has record_id, url, captured_at, status, headers (a map) and
     payload_digest. Captures with status 304 are resolved; those with a status
-    of 200 to 299 and a digest are full responses. Returns record_id, url_key,
-    captured_at, outcome, refers_to, payload_digest and headers. Outcomes:
+    of 200 to 299 and a digest are full responses, except 206, which holds only a
+    part of the page. Returns record_id, url_key, captured_at, outcome, refers_to,
+    payload_digest and headers. Outcomes:
 
     * ``confirmed``: the entity tags agree or, without two of them, the dates of
       last modification do;
@@ -62,7 +63,7 @@ def resolve_revisits(captures: DataFrame, slice_seconds: int = SLICE_SECONDS) ->
         header_list(F.col("headers")).alias("headers"), "payload_digest",
         F.unix_micros(F.col("captured_at").cast("timestamp")).alias("micros"),
     ).withColumn("slice", F.floor(F.col("micros") / (slice_seconds * 1_000_000)))
-    is_full = F.col("status").between(200, 299) & F.col("payload_digest").isNotNull()
+    is_full = F.col("status").between(200, 299) & (F.col("status") != 206) & F.col("payload_digest").isNotNull()
     stored = F.when(is_full, F.struct("micros", "record_id", "payload_digest", "headers"))
 
     known = F.col("url_key").isNotNull() & F.col("micros").isNotNull()

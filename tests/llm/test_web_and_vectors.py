@@ -82,6 +82,18 @@ def test_revisits_refer_to_the_latest_earlier_response(spark):
     assert warc_revisits.resolve_revisits(table.limit(0)).isEmpty()
 
 
+def test_revisits_pass_over_partial_responses(spark):
+    start = datetime(2026, 1, 1)
+    # Web captures made up for the test; the last one lies in a later slice of time.
+    rows = [(1, 0, 200, "whole"), (2, 10, 206, "part"), (3, 20, 304, None), (4, 90_000, 304, None)]
+    table = spark.createDataFrame(
+        [(i, "http://a.example/", start + timedelta(seconds=s), status, {}, digest) for i, s, status, digest in rows],
+        "record_id long, url string, captured_at timestamp, status int, headers map<string,string>, payload_digest string",
+    )
+    found = warc_revisits.resolve_revisits(table).orderBy("record_id").collect()
+    assert [(r.record_id, r.refers_to, r.payload_digest) for r in found] == [(3, 1, "whole"), (4, 1, "whole")]
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(6)
     points = rng.normal(size=(900, 24)) * rng.uniform(0.5, 1.5, (900, 1))
