@@ -151,12 +151,16 @@ def near_duplicates(
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
     """The documents without their near copies: the smallest doc_id of each group stays.
 
-    All columns of ``docs`` are returned as they are. Rows without a doc_id are kept.
+    Of rows that share the smallest doc_id one stays, and rows without a doc_id
+    stay only if their group has no other. All columns of ``docs`` are returned
+    as they are.
     """
-    groups = near_duplicates(docs, shingle_words, distance)
-    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("copy_id"))
-    left, right = docs.alias("docs"), copies.alias("copies")
-    return left.join(right, F.col("docs.doc_id") == F.col("copies.copy_id"), "left_anti")
+    # The keys are written down first, since they may differ when computed again.
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("doc")), "keyed-documents")
+    place = F.struct(F.col("doc.doc_id").isNull().alias("nameless"), F.col("doc.doc_id").alias("doc_id"), "key")
+    groups = near_duplicates(rows.select(place.alias("doc_id"), F.col("doc.text").alias("text")), shingle_words, distance)
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id.key").alias("key"))
+    return rows.join(copies, "key", "left_anti").select("doc.*")
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
