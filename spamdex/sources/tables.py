@@ -13,6 +13,7 @@ DOCUMENTS = "documents"
 LABELS = "labels"
 PAGES = "pages"
 EMBEDDINGS = "embeddings"
+BENCHMARK = "benchmark"
 
 
 def table_path(root: str, name: str) -> str:
