@@ -6,20 +6,20 @@ no intercept, ``w = 0`` at the start, and for ``t = 1..T`` with
 
     w ← w · (1 - reg · η) - η · (1/n) Σ (σ(w·x) - y) · x
 
-Each step is one Spark job over persisted blocks of features, each the matrix
-of a few thousand documents. A task sums the gradient of its blocks with
-matrix products and returns F numbers; the tasks are few times as many as the
-cluster's cores. Every step plans from the same persisted base, so the plan does
-not grow with T.
+The features are kept as blocks, each the matrix of a few thousand documents. A
+task sums the gradient of its blocks with matrix products and returns F numbers,
+and a step is one Spark job over all blocks. Starting a job takes longer than a
+step over few documents, so where all blocks together stay below ``TASK_BYTES``,
+one task takes all steps in a single job.
 
 The optional loss ``(1/n) Σ [ln(1 + e^m) - y·m] + (reg/2)·|w|²`` of the
-weights before a step is computed in that step's job.
+weights before a step is computed in that step's pass.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,6 +33,7 @@ from spamdex.operators.features import NUM_FEATURES, dense_features, sparse_dot,
 from spamdex.session import cut_lineage
 
 BLOCK_ROWS = 2048  # documents per block
+TASK_BYTES = 64 << 20  # features that one task may hold
 
 
 @dataclass
@@ -77,32 +78,41 @@ def fit_logistic_gd(
     reg_param: float = 0.01,
     num_features: int = NUM_FEATURES,
     record_loss: bool = False,
+    task_bytes: int = TASK_BYTES,
 ) -> tuple[LogisticModel, list[float]]:
     """Fit by ``num_iterations`` full-batch steps over all rows of ``pairs_df``.
 
     Returns the model and, with ``record_loss``, the loss after each step.
+    Features of more than ``task_bytes`` are passed over by one job a step.
     """
-    base = cut_lineage(_feature_blocks(pairs_df, label_col, num_features))
-    try:
-        n = (base.agg(F.sum(F.length("y"))).first()[0] or 0) // 8
-        w = np.zeros(num_features)
-        losses: list[float] = []
-
-        def regularized(loss_sum: float, weights: np.ndarray) -> float:
-            mean = loss_sum / n if n else float("nan")
-            return mean + 0.5 * reg_param * float(weights @ weights)
 
-        for t in range(1, num_iterations + 1):
+    def descend(sums: Callable[[np.ndarray], np.ndarray], n: int) -> tuple[list[float], list[float]]:
+        """Weights after all steps and the loss after each; ``sums`` passes over all documents."""
+        w, losses = np.zeros(num_features), []
+        for t in range(1, num_iterations + 1 + record_loss):
             # The pass of step t sees the weights after step t - 1.
-            grad, loss_sum = _gradient_pass(base, w)
-            if record_loss and t > 1:
-                losses.append(regularized(loss_sum, w))
-            eta = step_size / math.sqrt(t)
-            w = w * (1.0 - reg_param * eta) - eta * grad / max(n, 1)
-        if record_loss and num_iterations > 0:
-            _, loss_sum = _gradient_pass(base, w)
-            losses.append(regularized(loss_sum, w))
-        return LogisticModel(weights=w.tolist(), intercept=0.0, threshold=0.5, num_features=num_features), losses
+            total = sums(w) / max(n, 1)
+            losses.append(float(total[-1] + 0.5 * reg_param * (w @ w)) if n else math.nan)
+            if t <= num_iterations:
+                eta = step_size / math.sqrt(t)
+                w = w * (1.0 - reg_param * eta) - eta * total[:-1]
+        return w.tolist(), losses[1:] if record_loss else []
+
+    base = cut_lineage(_feature_blocks(pairs_df, label_col, num_features))
+    try:
+        label_bytes, feature_bytes = base.agg(F.sum(F.length("y")), F.sum(F.length("x"))).first()
+        n = (label_bytes or 0) // 8
+        if 0 < (feature_bytes or 0) <= task_bytes:
+
+            def all_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                blocks = list(_matrices(batches))
+                weights, losses = descend(lambda w: _gradient_sums(blocks, w), n)
+                yield pa.RecordBatch.from_pydict({"weights": [weights], "losses": pa.array([losses], pa.list_(pa.float64()))})
+
+            weights, losses = base.coalesce(1).mapInArrow(all_steps, "weights array<double>, losses array<double>").first()
+        else:
+            weights, losses = descend(lambda w: _gradient_pass(base, w), n)
+        return LogisticModel(weights=weights, intercept=0.0, threshold=0.5, num_features=num_features), losses
     finally:
         base.unpersist()
 
@@ -127,24 +137,33 @@ def _feature_blocks(pairs_df: DataFrame, label_col: str, num_features: int) -> D
     return rows.mapInArrow(pack, "y binary, x binary").coalesce(tasks)
 
 
-def _gradient_pass(base: DataFrame, w: np.ndarray) -> tuple[np.ndarray, float]:
-    """Sums over all documents of the gradient and of the loss at weights ``w``."""
+def _matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Labels and features of each block."""
+    for batch in batches:
+        for y, x in zip(batch["y"], batch["x"], strict=True):
+            labels = np.frombuffer(y.as_buffer())
+            yield labels, np.frombuffer(x.as_buffer()).reshape(len(labels), -1)
+
+
+def _gradient_sums(blocks: Iterable[tuple[np.ndarray, np.ndarray]], w: np.ndarray) -> np.ndarray:
+    """Sums over the documents of ``blocks`` of the gradient and, last, of the loss at weights ``w``."""
+    total = np.zeros(len(w) + 1)
+    for labels, features in blocks:
+        margin = features @ w
+        loss = np.maximum(margin, 0) + np.log1p(np.exp(-np.abs(margin))) - labels * margin
+        residual = 1 / (1 + np.exp(-np.clip(margin, -700, 700))) - labels
+        total += np.append(residual @ features, loss.sum())
+    return total
+
+
+def _gradient_pass(base: DataFrame, w: np.ndarray) -> np.ndarray:
+    """The same sums over all blocks of ``base``, as one job."""
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(w) + 1)
-        for batch in batches:
-            for y, x in zip(batch["y"], batch["x"], strict=True):
-                labels = np.frombuffer(y.as_buffer())
-                features = np.frombuffer(x.as_buffer()).reshape(len(labels), -1)
-                margin = features @ w
-                loss = np.maximum(margin, 0) + np.log1p(np.exp(-np.abs(margin))) - labels * margin
-                residual = 1 / (1 + np.exp(-np.clip(margin, -700, 700))) - labels
-                total += np.append(residual @ features, loss.sum())
-        yield pa.RecordBatch.from_pydict({"sums": [total.tolist()]})
+        yield pa.RecordBatch.from_pydict({"sums": [_gradient_sums(_matrices(batches), w).tolist()]})
 
     rows = base.mapInArrow(sums, "sums array<double>").collect()
-    total = np.sum([r[0] for r in rows], axis=0) if rows else np.zeros(len(w) + 1)
-    return total[:-1], float(total[-1])
+    return np.sum([r[0] for r in rows], axis=0) if rows else np.zeros(len(w) + 1)
 
 
 def fit_logistic_lbfgs(

@@ -73,9 +73,10 @@ def test_one_class_training_predicts_that_class(spark, features):
     assert score_messages(msgs, model).collect()[0]["prediction"] == 0.0
 
 
-def test_gradient_descent_equals_brute_force(features):
+@pytest.mark.parametrize("task_bytes", [0, 1 << 20])
+def test_gradient_descent_equals_brute_force(features, task_bytes):
     steps = 12
-    model, losses = fit_logistic_gd(features, num_iterations=steps, record_loss=True)
+    model, losses = fit_logistic_gd(features, num_iterations=steps, record_loss=True, task_bytes=task_bytes)
     rows = [(r["label"], {p["bucket"]: p["tf"] for p in r["pairs"]}) for r in features.collect()]
     want = logistic_gd(rows, 200, steps)
     assert model.weights == pytest.approx(want, abs=1e-9)
@@ -84,3 +85,9 @@ def test_gradient_descent_equals_brute_force(features):
     final += 0.5 * 0.01 * sum(w * w for w in want)
     assert losses[-1] == pytest.approx(final, abs=1e-9)
     assert losses[-1] < losses[0]
+
+
+@pytest.mark.parametrize("task_bytes", [0, 1 << 20])
+def test_gradient_descent_without_documents_keeps_zero_weights(features, task_bytes):
+    model, losses = fit_logistic_gd(features.where("label > 1"), num_iterations=3, task_bytes=task_bytes)
+    assert model.weights == [0.0] * 200 and losses == []
