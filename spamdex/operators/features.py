@@ -19,7 +19,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,15 +60,13 @@ def bucket_pairs(
     )
 
 
-def with_murmur3_pairs(docs: DataFrame, text_col: str, num_features: int = NUM_FEATURES) -> DataFrame:
-    """``docs`` with ``_pairs`` (sparse MurmurHash3 counts) and ``_tokens``; null text has none."""
+def with_murmur3_pairs(docs: DataFrame, text_col: str, num_features: int = NUM_FEATURES, out_col: str = "_pairs") -> DataFrame:
+    """``docs`` with ``out_col`` (sparse MurmurHash3 counts) and ``_tokens``; null text has none."""
     tokens = F.coalesce(classifier_tokens(F.col(text_col)), F.array().cast("array<string>"))
     hashed = HashingTF(numFeatures=num_features, inputCol="_tokens", outputCol="_vec").transform(docs.withColumn("_tokens", tokens))
-    dense = vector_to_array(F.col("_vec"))
-    pairs = F.filter(
-        F.transform(dense, lambda v, j: F.struct(j.cast("int").alias("bucket"), v.alias("tf"))), lambda p: p["tf"] > 0
-    )
-    return hashed.withColumn("_pairs", pairs).drop("_vec")
+    sparse = F.unwrap_udt("_vec")
+    pairs = F.zip_with(sparse["indices"], sparse["values"], lambda i, v: F.struct(i.alias("bucket"), v.alias("tf")))
+    return hashed.withColumn(out_col, pairs).drop("_vec")
 
 
 def _murmur3_pairs(docs, id_col, text_col, keys, num_features) -> DataFrame:

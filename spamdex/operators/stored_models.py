@@ -6,9 +6,12 @@ threshold) or a ``bayes`` struct (labels, pi, theta, model_type). A row is
 usable only when metadata and parameters agree; scoring with a model that
 disagrees would silently produce wrong verdicts.
 
+A ``hash_scheme`` column tells how a model's tokens were hashed; models without
+one use the Java hash.
+
 Every message is scored with every usable model, which is what the result
-holds. The messages are read and hashed once; the models stay rows of a table,
-so their number and width have no limit.
+holds. The messages are read once and hashed once a scheme (for MurmurHash3, once
+a feature width); the models stay rows of a table, so their number has no limit.
 """
 
 from __future__ import annotations
@@ -18,13 +21,19 @@ from pyspark.sql import functions as F
 
 from spamdex.functions.hashing import java_string_hash
 from spamdex.functions.tokens import classifier_tokens
+from spamdex.operators.features import with_murmur3_pairs
 
 LOGISTIC_SUFFIX = "LogisticRegressionModel"
 NAIVE_BAYES_SUFFIX = "NaiveBayesModel"
+HASH_SCHEMES = ("java", "murmur3")
+
 
+def _fault(models: DataFrame) -> Column:
+    """The first check that a model row fails, null if it is valid.
 
-def _fault() -> Column:
-    """The first check that a model row fails, null if it is valid."""
+    Naive Bayes that saw a single class passes if it names its hash scheme: only
+    models saved by :func:`spamdex.sources.model_store.save_model` do both.
+    """
     F_ = F.col("num_features")
     is_lr = F.col("model_class").endswith(LOGISTIC_SUFFIX)
     is_nb = F.col("model_class").endswith(NAIVE_BAYES_SUFFIX)
@@ -37,50 +46,67 @@ def _fault() -> Column:
     )
     class_ok = (is_lr & lr_set & F.col("bayes").isNull()) | (is_nb & nb_set & F.col("logistic").isNull())
     theta_ok = F.forall(F.col("bayes.theta"), lambda row: F.coalesce(F.size(row) == F_, F.lit(False)))
+    classes = F.col("num_classes")
     length_ok = (F_ > 0) & F.when(
         is_lr, F.size("logistic.weights") == F_
     ).otherwise(
-        (F.size("bayes.labels") == 2) & (F.size("bayes.pi") == 2) & (F.size("bayes.theta") == 2) & theta_ok
+        (F.size("bayes.labels") == classes) & (F.size("bayes.pi") == classes) & (F.size("bayes.theta") == classes) & theta_ok
     )
+    scheme = F.col("hash_scheme") if "hash_scheme" in models.columns else F.lit(None).cast("string")
+    classes_ok = (classes == 2) | (is_nb & scheme.isNotNull() & (classes == 1))
     return (
-        F.when(F.col("num_classes") != 2, F.lit("num_classes"))
-        .when(~class_ok, F.lit("class"))
+        F.when(~F.coalesce(classes_ok, F.lit(False)), F.lit("num_classes"))
+        .when(~F.coalesce(class_ok, F.lit(False)), F.lit("class"))
         .when(~F.coalesce(length_ok, F.lit(False)), F.lit("length"))
+        .when(~scheme.isin(*HASH_SCHEMES), F.lit("hash_scheme"))
     )
 
 
 def validity(models: DataFrame) -> DataFrame:
     """``model_id``, ``valid`` and ``reason`` (first failing check, null if valid)."""
-    return models.select("model_id", _fault().isNull().alias("valid"), _fault().alias("reason"))
+    fault = _fault(models)
+    return models.select("model_id", fault.isNull().alias("valid"), fault.alias("reason"))
 
 
 def usable_models(models: DataFrame) -> DataFrame:
     """The rows of ``models`` that pass all checks."""
-    return models.where(_fault().isNull())
+    return models.where(_fault(models).isNull())
 
 
-def _dot(buckets: Column, weights: Column) -> Column:
-    return F.aggregate(buckets, F.lit(0.0), lambda acc, b: acc + F.element_at(weights, b + 1))
+def _dot(counts: Column, weights: Column) -> Column:
+    return F.aggregate(counts, F.lit(0.0), lambda acc, p: acc + F.element_at(weights, p["bucket"] + 1) * p["tf"])
 
 
 def score_with_models(messages: DataFrame, models: DataFrame, id_col: str = "msg_id", text_col: str = "text") -> DataFrame:
     """One row per (model, message): ``model_id``, id, ``prediction``, ``verdict``.
 
-    Each token is hashed once; every model takes the hash modulo its own
+    Each token's Java hash is taken once, and every model takes it modulo its own
     feature width.
     """
-    hashed = messages.select(id_col, F.transform(classifier_tokens(F.col(text_col)), lambda t: java_string_hash(t)).alias("_h"))
-    pairs = hashed.crossJoin(models.select("model_id", "model_class", "num_features", "logistic", "bayes")).withColumn(
-        "_b", F.transform("_h", lambda h: F.pmod(h, F.col("num_features").cast("int")))
-    )
+    if "hash_scheme" not in models.columns:
+        models = models.withColumn("hash_scheme", F.lit("java"))
+    hashed = messages.select(id_col, text_col, F.transform(classifier_tokens(F.col(text_col)), lambda t: java_string_hash(t)).alias("_h"))
+    width = F.col("num_features")
+    counts = F.transform("_h", lambda h: F.struct(F.pmod(h, width.cast("int")).alias("bucket"), F.lit(1.0).alias("tf")))
+    murmur3 = F.col("hash_scheme") == "murmur3"
+    for row in models.where(murmur3).select(width).distinct().collect():
+        hashed = with_murmur3_pairs(hashed, text_col, row[0], f"_m{row[0]}").drop("_tokens")
+        counts = F.when(murmur3 & (width == row[0]), F.col(f"_m{row[0]}")).otherwise(counts)
+    pairs = hashed.drop(text_col).crossJoin(
+        models.select("model_id", "model_class", "num_features", "hash_scheme", "logistic", "bayes")
+    ).withColumn("_b", counts)
     scored = pairs.select(
         "model_id", id_col, "model_class", "logistic.threshold", "bayes.labels",
         (F.coalesce("logistic.intercept", F.lit(0.0)) + _dot(F.col("_b"), F.col("logistic.weights"))).alias("margin"),
-        *[(F.col("bayes.pi")[i] + _dot(F.col("_b"), F.col("bayes.theta")[i])).alias(f"s{i}") for i in (0, 1)],
+        *[(F.get("bayes.pi", F.lit(i)) + _dot(F.col("_b"), F.get("bayes.theta", F.lit(i)))).alias(f"s{i}") for i in (0, 1)],
     )
     score = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))
     logistic = F.when(F.col("threshold").isNull(), score).when(score > F.col("threshold"), 1.0).otherwise(0.0)
-    bayes = F.when(F.col("s0") > F.col("s1"), F.col("labels")[0]).when(F.col("s1") > F.col("s0"), F.col("labels")[1]).otherwise(0.0)
+    bayes = (
+        F.when((F.size("labels") == 1) | (F.col("s0") > F.col("s1")), F.col("labels")[0])
+        .when(F.col("s1") > F.col("s0"), F.get("labels", F.lit(1)))
+        .otherwise(0.0)
+    )
     chosen = F.when(F.col("model_class").endswith(LOGISTIC_SUFFIX), logistic).otherwise(bayes)
     return scored.select("model_id", id_col, chosen.alias("prediction")).withColumn(
         "verdict", F.when(F.col("prediction") == 1.0, F.lit("SPAM")).otherwise(F.lit("HAM"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spamdex.operators.bayes import fit_naive_bayes
 from spamdex.operators.stored_models import LOGISTIC_SUFFIX, NAIVE_BAYES_SUFFIX, score_with_models, usable_models, validity
-from spamdex.plans.corpus import inbound_messages
-from spamdex.sources.model_store import read_model_folders
+from spamdex.plans.corpus import inbound_messages, labelled_features, train_detector
+from spamdex.plans.logistic_jobs import train_logistic
+from spamdex.sources.model_store import read_model_folders, save_model
 from spamdex.sources.storage import new_output_path
 from spamdex.sources.tables import STORED_MODELS, read_table
 
@@ -69,3 +71,22 @@ def score_model_folders(spark: SparkSession, root: str, folder: str, rejected_pa
     rejected.write.mode("errorifexists").parquet(rejected_path or new_output_path(spark, "rejected_models"))
     messages = inbound_messages(spark, root).where(F.col("text").isNotNull())
     return score_with_models(messages, usable_models(models)).withColumnRenamed("model_id", "model")
+
+
+def save_trained_models(spark: SparkSession, root: str, folder: str) -> None:
+    """Train naive Bayes with both hash schemes and the logistic model, and save each in ``folder``."""
+    newer = labelled_features(spark, root, scheme="murmur3").where(F.col("split") == "train")
+    save_model(spark, train_detector(spark, root), f"{folder}/trained-naive-bayes")
+    save_model(spark, fit_naive_bayes(newer, hash_scheme="murmur3"), f"{folder}/trained-naive-bayes-murmur3")
+    save_model(spark, train_logistic(spark, root)[0], f"{folder}/trained-logistic")
+
+
+def vote_of_model_folders(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """msg_id, n_models, n_spam and the majority's verdict, over all model folders that load.
+
+    A tie is HAM. Messages without text have no row.
+    """
+    votes = score_model_folders(spark, root, folder).groupBy("msg_id").agg(
+        F.count(F.lit(1)).cast("int").alias("n_models"), F.count_if(F.col("verdict") == "SPAM").cast("int").alias("n_spam")
+    )
+    return votes.withColumn("verdict", F.when(2 * F.col("n_spam") > F.col("n_models"), "SPAM").otherwise("HAM"))

@@ -12,12 +12,18 @@ A saved model is a folder with two small tables, laid out like MLlib's:
 
 Both tables hold a single row whose size is bounded by the feature width,
 so reading them back to the driver is safe.
+
+:func:`read_model_folders` reads any number of folders at once, also those that
+MLlib wrote, where the weights are a vector and no hash scheme is named.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,35 +79,61 @@ def load_model(spark: SparkSession, path: str):
     raise ValueError(f"unknown model class {meta['class']!r}")
 
 
-# What the data files of the two kinds of models hold between them.
 PARAMETERS = (
-    "labels array<double>, pi array<double>, theta array<array<double>>, modelType string, "
-    "weights struct<type: tinyint, size: int, indices: array<int>, values: array<double>>, intercept double, threshold double"
+    "model_id string, logistic struct<weights: array<double>, intercept: double, threshold: double>, "
+    "bayes struct<labels: array<double>, pi: array<double>, theta: array<array<double>>, model_type: string>"
 )
 
 
+def _weights(stored: list | dict | None) -> list | None:
+    """Logistic weights from an array or from a dense (type 1) or sparse vector."""
+    if not isinstance(stored, dict) or stored["type"] == 1:
+        return stored["values"] if isinstance(stored, dict) else stored
+    filled = [0.0] * stored["size"]
+    for i, value in zip(stored["indices"], stored["values"], strict=True):
+        filled[i] = value
+    return filled
+
+
+def _parameters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The parameters in each data file, by the columns that the file itself has."""
+    for batch in batches:
+        out = []
+        for name, content in zip(batch["model_id"].to_pylist(), batch["content"], strict=True):
+            try:
+                rows = pq.read_table(pa.BufferReader(content.as_buffer())).to_pylist()
+            except pa.ArrowInvalid:  # a damaged file leaves its model without parameters
+                continue
+            for row in rows:
+                kinds = {"model_id": name, "logistic": None, "bayes": None}
+                if row.get("weights") is not None:
+                    kinds["logistic"] = {"weights": _weights(row["weights"]), "intercept": row.get("intercept"), "threshold": row.get("threshold")}
+                if row.get("labels") is not None:
+                    kinds["bayes"] = {k: row.get(k) for k in ("labels", "pi", "theta")} | {"model_type": row.get("modelType")}
+                out.append(kinds)
+        numbers = pa.list_(pa.float64())
+        logistic = pa.struct({"weights": numbers, "intercept": pa.float64(), "threshold": pa.float64()})
+        bayes = pa.struct({"labels": numbers, "pi": numbers, "theta": pa.list_(numbers), "model_type": pa.string()})
+        yield pa.RecordBatch.from_pylist(out, pa.schema({"model_id": pa.string(), "logistic": logistic, "bayes": bayes}))
+
+
 def read_model_folders(spark: SparkSession, folder: str) -> DataFrame:
     """One row per model folder under ``folder``, in the columns of the stored models table.
 
-    Reads folders as MLlib writes them. ``model_id`` is the folder's name;
-    parameters that are missing are null. Nothing is checked here.
+    Reads the folders of :func:`save_model` and of MLlib side by side.
+    ``model_id`` is the folder's name, ``hash_scheme`` is null where the metadata
+    don't name one, and parameters that are missing or can't be read are null.
+    Nothing is checked here.
     """
-    def name(part: str):
-        return F.url_decode(F.replace(F.regexp_extract("_metadata.file_path", f"([^/]+)/{part}/[^/]+$", 1), F.lit("+"), F.lit("%2B")))
-
-    metadata = spark.read.text(f"{folder}/*/metadata/part-*").select(
-        name("metadata").alias("model_id"), F.from_json("value", "class string, numFeatures bigint, numClasses bigint").alias("m")
-    )
-    data = spark.read.schema(PARAMETERS).parquet(f"{folder}/*/data/part-*").select("*", name("data").alias("model_id"))
-    sparse = F.map_from_arrays("weights.indices", "weights.values")
-    filled = F.transform(F.sequence(F.lit(0), F.col("weights.size") - 1), lambda i: F.coalesce(sparse[i], F.lit(0.0)))
-    weights = F.when(F.col("weights.type") == 0, filled).otherwise(F.col("weights.values"))
-    parameters = data.select(
-        "model_id",
-        F.when(F.col("weights").isNotNull(), F.struct(weights.alias("weights"), "intercept", "threshold")).alias("logistic"),
-        F.when(F.col("labels").isNotNull(), F.struct("labels", "pi", "theta", F.col("modelType").alias("model_type"))).alias("bayes"),
-    )
+    def named(part: str) -> DataFrame:
+        files = spark.read.format("binaryFile").load(f"{folder}/*/{part}/part-*")
+        return files.select(F.regexp_extract("path", f"([^/]+)/{part}/[^/]+$", 1).alias("model_id"), "content")
+
+    fields = "class string, numFeatures bigint, numClasses bigint, hashScheme string"
+    metadata = named("metadata").select("model_id", F.from_json(F.col("content").cast("string"), fields).alias("m"))
+    # Data files without rows may stand beside the one that has the parameters.
+    parameters = named("data").mapInArrow(_parameters, PARAMETERS)
     return metadata.join(parameters, "model_id", "left").select(
         "model_id", F.col("m.class").alias("model_class"), F.col("m.numFeatures").alias("num_features"),
-        F.col("m.numClasses").alias("num_classes"), "logistic", "bayes",
+        F.col("m.numClasses").alias("num_classes"), F.col("m.hashScheme").alias("hash_scheme"), "logistic", "bayes",
     )

@@ -11,11 +11,12 @@ from spamdex.operators.bayes import fit_naive_bayes
 from spamdex.operators.features import bucket_pairs
 from spamdex.operators.merge import index_scan_batch, merge_deliveries, read_index_postings, read_verdicts
 from spamdex.operators.index import term_counts
-from spamdex.operators.stored_models import validity
+from spamdex.operators.logistic import fit_logistic_gd
+from spamdex.operators.stored_models import score_with_models, usable_models, validity
 from spamdex.operators.versions import current_documents
 from spamdex.plans.corpus import score_messages
 from spamdex.sources.files import read_whole_files
-from spamdex.sources.model_store import load_model, save_model
+from spamdex.sources.model_store import load_model, read_model_folders, save_model
 from spamdex.sources.storage import finished_parts, write_part
 from spamdex.sources.tables import read_table
 
@@ -136,3 +137,30 @@ def test_saved_model_loads_back_equal(spark, features_model, scratch_dir):
     assert loaded.labels == features_model.labels
     assert loaded.pi == pytest.approx(features_model.pi)
     assert [list(t) for t in loaded.theta] == [pytest.approx(t) for t in features_model.theta]
+
+
+def test_folders_of_saved_models_give_the_verdicts_of_the_models(spark, scratch_dir):
+    # Made-up mails; "" and the astral character hash in their own ways.
+    texts = ["free money now", "meeting at noon", "win cash \U0001F4B0", "the minutes", "", "   "]
+    docs = spark.createDataFrame([(str(i), float(i % 2 == 0), t) for i, t in enumerate(texts)], "uri string, label double, text string")
+    models = {}
+    for scheme, width in [("java", 200), ("murmur3", 300)]:
+        rows = bucket_pairs(docs, keys=("label",), num_features=width, scheme=scheme)
+        meta = {"num_features": width, "hash_scheme": scheme}
+        models[f"bayes-{scheme}-{width}"] = fit_naive_bayes(rows, **meta)
+        models[f"one class {scheme}+{width}"] = fit_naive_bayes(rows.where("label = 1"), **meta)
+    models["logistic"] = fit_logistic_gd(bucket_pairs(docs, keys=("label",)), num_iterations=5)[0]
+    for name, model in models.items():
+        save_model(spark, model, f"{scratch_dir}/{name}")
+    _write(f"{scratch_dir}/damaged/metadata/part-00000", b'{"class": "x.NaiveBayesModel", "numFeatures": 2, "numClasses": 2}')
+    _write(f"{scratch_dir}/damaged/data/part-00000.parquet", b"PAR1 cut off")
+
+    stored = read_model_folders(spark, scratch_dir)
+    assert {r.model_id: r.reason for r in validity(stored).collect() if not r.valid} == {"damaged": "class"}
+    messages = spark.createDataFrame(list(enumerate([*texts, "free minutes at noon", "cash"])), "msg_id int, text string")
+    found = {(r.model_id, r.msg_id): r.verdict for r in score_with_models(messages, usable_models(stored)).collect()}
+    want = {}
+    for name in models:
+        scored = score_messages(messages, load_model(spark, f"{scratch_dir}/{name}"))
+        want |= {(name, r.msg_id): r.verdict for r in scored.collect()}
+    assert found == want and set(found.values()) == {"SPAM", "HAM"}
