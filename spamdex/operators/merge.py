@@ -1,7 +1,7 @@
 """Upserts into Parquet tables without a transactional table format.
 
-Both tables here take one batch or day at a time, each as a part of its own,
-and are merged when read:
+Both tables here take one batch at a time, each as a part of its own, and are
+merged when read:
 
 * a postings index, where every batch of scan rows adds the versions it saw and
   their postings, and the newest version of each file counts;
@@ -9,19 +9,22 @@ and are merged when read:
 
 An update writes only its own rows, whatever the size of the table. Parts may
 arrive in any order, and a part that is complete is never written again, so
-rerunning one changes nothing.
+rerunning one changes nothing. Rows that arrive late are a batch with a name of its
+own. :func:`compact_index` and :func:`compact_verdicts` merge the stored parts, so
+that readers open few of them and stale rows go.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spamdex.operators.index import term_counts
 from spamdex.operators.versions import current_versions
-from spamdex.sources.storage import finished_part, finished_parts, write_part
+from spamdex.sources.storage import PARTS_PER_LEVEL, compact_parts, finished_parts, is_stored, part_folder, replaced_parts, write_part
 
 VERSION_COLUMNS = ("modified_at", "scanned_at")
+CHANGES = "day date, n_added bigint, n_removed bigint"
 
 
 def index_scan_batch(spark: SparkSession, path: str, batch: str, rows: DataFrame) -> bool:
@@ -29,7 +32,7 @@ def index_scan_batch(spark: SparkSession, path: str, batch: str, rows: DataFrame
 
     The postings are written first: the versions are what makes them count.
     """
-    if finished_part(spark, f"{path}/versions", batch):
+    if is_stored(spark, f"{path}/versions", batch):
         return False
     current = current_versions(rows, ("text", *VERSION_COLUMNS), with_row_count=False)
     name = F.lit(batch).alias("batch")
@@ -38,28 +41,105 @@ def index_scan_batch(spark: SparkSession, path: str, batch: str, rows: DataFrame
     return True
 
 
+def _newest_versions(versions: DataFrame) -> DataFrame:
+    """uri, version columns and batch of each file's newest version."""
+    return versions.groupBy("uri").agg(F.max(F.struct(*VERSION_COLUMNS, "batch")).alias("v")).select("uri", "v.*")
+
+
+def _read_index(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The newest versions and their postings, each with the batch that brought them."""
+    parts = finished_parts(spark, f"{path}/versions")
+    if not parts:
+        versions = spark.createDataFrame([], "uri string, modified_at timestamp, scanned_at timestamp, batch string")
+        return versions, spark.createDataFrame([], "uri string, word string, count bigint, batch string")
+    newest = _newest_versions(spark.read.parquet(*parts.values()))
+    postings = spark.read.parquet(*[part_folder(spark, f"{path}/postings", p) for p in parts])
+    return newest, postings.join(newest.select("uri", "batch"), ["uri", "batch"], "left_semi")
+
+
 def read_index_postings(spark: SparkSession, path: str) -> DataFrame:
     """uri, word, count of each file's newest version in the index at ``path``.
 
     A file whose newest text is null has a version but no postings.
     """
-    batches = finished_parts(spark, f"{path}/versions")
-    if not batches:
-        return spark.createDataFrame([], "uri string, word string, count bigint")
-    folders = finished_parts(spark, f"{path}/postings")
-    versions, postings = spark.read.parquet(*batches.values()), spark.read.parquet(*[folders[b] for b in batches])
-    newest = versions.groupBy("uri").agg(F.max(F.struct(*VERSION_COLUMNS, "batch"))["batch"].alias("batch"))
-    return postings.join(newest, ["uri", "batch"], "left_semi").select("uri", "word", "count")
+    return _read_index(spark, path)[1].select("uri", "word", "count")
+
+
+def compact_index(spark: SparkSession, path: str, fan: int = PARTS_PER_LEVEL) -> int:
+    """Merge the index's parts by levels, ``fan`` at a time; returns the number of merges.
+
+    Postings of files that any stored part has a newer version of are dropped.
+    """
+
+    def merge(names: list[str], merged: str) -> None:
+        stored = finished_parts(spark, f"{path}/versions")
+        newest = _newest_versions(spark.read.parquet(*stored.values()))
+        versions = spark.read.parquet(*[stored[n] for n in names]).join(newest, ["uri", *VERSION_COLUMNS, "batch"], "left_semi")
+        postings = spark.read.parquet(*[part_folder(spark, f"{path}/postings", n) for n in names]).join(newest.select("uri", "batch"), ["uri", "batch"], "left_semi")
+        # As with a batch, the versions are what makes the postings count.
+        write_part(postings.select("uri", "word", "count", "batch"), f"{path}/postings", merged)
+        write_part(versions.select("uri", *VERSION_COLUMNS, "batch"), f"{path}/versions", merged)
 
+    return compact_parts(spark, f"{path}/versions", merge, fan)
+
+
+def index_scan_days(spark: SparkSession, path: str, batch: str, rows: DataFrame) -> bool:
+    """Add the scan rows of one or many days, and keep what each day changed for :func:`index_history`."""
+    if is_stored(spark, f"{path}/versions", batch):
+        return False
+    write_part(_daily_changes(spark, path, rows), f"{path}/changes", batch)
+    return index_scan_batch(spark, path, batch, rows)
+
+
+def _daily_changes(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    """day, n_added, n_removed: postings that come and go with each UTC day of scans in ``rows``.
+
+    Each file's versions are put in order, the stored one first, and the postings of
+    neighbouring versions compared. A changed count is one removal and one addition.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("scanned_at") / 86_400_000_000).cast("int")).alias("day")
+    newest, postings = _read_index(spark, path)
+    stored = newest.select("uri", F.struct(*VERSION_COLUMNS).alias("stored"))
+    latest = rows.groupBy("uri", day).agg(F.max(F.struct(*VERSION_COLUMNS, "text")).alias("version"))
+    in_order = Window.partitionBy("uri").orderBy("day")
+    known = latest.withColumn("earlier", F.max("version").over(in_order.rowsBetween(Window.unboundedPreceding, -1))).join(stored, "uri", "left")
+    newer = F.struct(*[F.col(f"version.{c}") for c in VERSION_COLUMNS]) > F.col("stored")
+    changed = known.where((F.col("earlier").isNull() | (F.col("version") > F.col("earlier"))) & (F.col("stored").isNull() | newer)).select(
+        "uri", "day", "version.text", F.row_number().over(in_order).alias("n"), F.lead("day").over(in_order).alias("until")
+    )
+    fresh = term_counts(changed.where(F.col("text").isNotNull()), keys=("n", "day", "until"))
+    firsts = changed.where("n = 1").select("uri", F.lit(0).alias("n"), F.lit(None).cast("date").alias("day"), F.col("day").alias("until"))
+    versions = fresh.unionByName(postings.join(firsts, "uri").select(fresh.columns))
+    same = Window.partitionBy("uri", "word", "count").orderBy("n")
+    added = (F.col("n") > 0) & F.coalesce(F.lag("n").over(same) != F.col("n") - 1, F.lit(True))
+    removed = F.col("until").isNotNull() & F.coalesce(F.lead("n").over(same) != F.col("n") + 1, F.lit(True))
+    steps = F.array(
+        F.struct(F.when(added, F.col("day")).alias("day"), F.lit(1).alias("n_added"), F.lit(0).alias("n_removed")),
+        F.struct(F.when(removed, F.col("until")).alias("day"), F.lit(0).alias("n_added"), F.lit(1).alias("n_removed")),
+    )
+    events = versions.select(steps.alias("steps")).select(F.inline("steps")).where("day IS NOT NULL")
+    days = rows.select(day, F.lit(0).alias("n_added"), F.lit(0).alias("n_removed"))
+    return events.unionByName(days).groupBy("day").agg(F.sum("n_added").alias("n_added"), F.sum("n_removed").alias("n_removed"))
 
-def merge_deliveries(spark: SparkSession, path: str, day: str, deliveries: DataFrame, score) -> bool:
-    """Merge one day's deliveries into the verdict table at ``path``.
+
+def index_history(spark: SparkSession, path: str) -> DataFrame:
+    """day, n_added, n_removed, n_live: how each day of scans changed the index at ``path``."""
+    stored = finished_parts(spark, f"{path}/versions").keys() | replaced_parts(spark, f"{path}/versions")
+    folders = [folder for batch, folder in finished_parts(spark, f"{path}/changes").items() if batch in stored]
+    changes = spark.read.parquet(*folders) if folders else spark.createDataFrame([], CHANGES)
+    by_day = changes.groupBy("day").agg(F.sum("n_added").alias("n_added"), F.sum("n_removed").alias("n_removed"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)  # one row a day
+    return by_day.withColumn("n_live", F.sum(F.col("n_added") - F.col("n_removed")).over(so_far))
+
+
+def merge_deliveries(spark: SparkSession, path: str, batch: str, deliveries: DataFrame, score) -> bool:
+    """Merge one batch of deliveries, a day's for instance, into the verdict table at ``path``.
 
     ``score`` maps a DataFrame with ``text`` to one with ``verdict`` added.
-    Returns False (and changes nothing) when ``day`` is already merged. Only
-    the day's own rows are written, so days may be merged in any order.
+    Returns False (and changes nothing) when ``batch`` is already merged. Only
+    the batch's own rows are written, so batches may be merged in any order.
     """
-    if finished_part(spark, path, day):
+    if is_stored(spark, path, batch):
         return False
     firsts = (
         deliveries.groupBy("msg_id")
@@ -76,22 +156,35 @@ def merge_deliveries(spark: SparkSession, path: str, day: str, deliveries: DataF
             "n_deliveries",
         )
     )
-    day_rows = score(firsts).select("msg_id", "verdict", "first_delivered_at", "last_delivered_at", "n_deliveries")
-    write_part(day_rows, path, day)
+    batch_rows = score(firsts).select("msg_id", "verdict", "first_delivered_at", "last_delivered_at", "n_deliveries")
+    write_part(batch_rows, path, batch)
     return True
 
 
-def read_verdicts(spark: SparkSession, path: str) -> DataFrame:
-    """The verdict table: per message, the rows of all finished days merged."""
-    days = finished_parts(spark, path)
-    if not days:
-        return spark.createDataFrame(
-            [], "msg_id bigint, verdict string, first_delivered_at timestamp, last_delivered_at timestamp, n_deliveries bigint"
-        )
-    rows = spark.read.parquet(*days.values())
+def _merged_verdicts(rows: DataFrame) -> DataFrame:
     return rows.groupBy("msg_id").agg(
         F.min(F.struct("first_delivered_at", "verdict")).getField("verdict").alias("verdict"),
         F.min("first_delivered_at").alias("first_delivered_at"),
         F.max("last_delivered_at").alias("last_delivered_at"),
         F.sum("n_deliveries").alias("n_deliveries"),
     )
+
+
+def read_verdicts(spark: SparkSession, path: str) -> DataFrame:
+    """The verdict table: per message, the rows of all finished batches merged."""
+    parts = finished_parts(spark, path)
+    if not parts:
+        return spark.createDataFrame(
+            [], "msg_id bigint, verdict string, first_delivered_at timestamp, last_delivered_at timestamp, n_deliveries bigint"
+        )
+    return _merged_verdicts(spark.read.parquet(*parts.values()))
+
+
+def compact_verdicts(spark: SparkSession, path: str, fan: int = PARTS_PER_LEVEL) -> int:
+    """Merge the verdict table's parts by levels, ``fan`` at a time; returns the number of merges."""
+
+    def merge(names: list[str], merged: str) -> None:
+        parts = finished_parts(spark, path)
+        write_part(_merged_verdicts(spark.read.parquet(*[parts[n] for n in names])), path, merged)
+
+    return compact_parts(spark, path, merge, fan)

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from spamdex.operators.bayes import fit_naive_bayes
 from spamdex.operators.features import bucket_pairs
 from spamdex.operators.index import sharded_index
-from spamdex.operators.merge import merge_deliveries, read_verdicts
+from spamdex.operators.merge import compact_verdicts, merge_deliveries, read_verdicts
 from spamdex.operators.stored_models import score_with_models, usable_models
 from spamdex.plans.bayes_jobs import holdout_predictions, nb_threshold_sweep
 from spamdex.plans.corpus import score_messages
 from spamdex.plans.corpus_checks import class_balance_by_corpus, holdout_split, mailbox_spam_share, random_holdout_split
 from spamdex.plans.indexing import write_index_by_corpus
+from spamdex.sources.storage import finished_parts
 from spamdex.streaming.jobs import (
     file_ingest_stream,
     hourly_counts_stream,
@@ -60,8 +61,15 @@ def test_days_may_be_merged_in_any_order(spark, scratch_dir):
     assert merge_deliveries(spark, path, "2026-03-03", day(2, [1, 2]), score)
     assert merge_deliveries(spark, path, "2026-03-01", day(0, [2, 3]), score)
     assert not merge_deliveries(spark, path, "2026-03-01", day(0, [9]), score)
-    rows = {r.msg_id: (r.verdict, r.n_deliveries) for r in read_verdicts(spark, path).collect()}
-    assert rows == {1: ("day 2", 1), 2: ("day 0", 2), 3: ("day 0", 1)}
+    assert merge_deliveries(spark, path, "2026-03-01, late rows", day(0, [3]), score)
+
+    def rows():
+        return {r.msg_id: (r.verdict, r.n_deliveries) for r in read_verdicts(spark, path).collect()}
+
+    assert rows() == {1: ("day 2", 1), 2: ("day 0", 2), 3: ("day 0", 2)}
+    assert compact_verdicts(spark, path, fan=3) == 1 and len(finished_parts(spark, path)) == 1
+    assert not merge_deliveries(spark, path, "2026-03-01", day(0, [9]), score)
+    assert rows() == {1: ("day 2", 1), 2: ("day 0", 2), 3: ("day 0", 2)}
 
 
 def test_any_number_of_stored_models_is_scored(spark):

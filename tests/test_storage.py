@@ -3,13 +3,23 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from spamdex.operators.bayes import fit_naive_bayes
 from spamdex.operators.features import bucket_pairs
-from spamdex.operators.merge import index_scan_batch, merge_deliveries, read_index_postings, read_verdicts
+from spamdex.operators.merge import (
+    compact_index,
+    index_history,
+    index_scan_batch,
+    index_scan_days,
+    merge_deliveries,
+    read_index_postings,
+    read_verdicts,
+)
 from spamdex.operators.index import term_counts
 from spamdex.operators.logistic import fit_logistic_gd
 from spamdex.operators.stored_models import score_with_models, usable_models, validity
@@ -17,7 +27,7 @@ from spamdex.operators.versions import current_documents
 from spamdex.plans.corpus import score_messages
 from spamdex.sources.files import read_whole_files
 from spamdex.sources.model_store import load_model, read_model_folders, save_model
-from spamdex.sources.storage import finished_parts, write_part
+from spamdex.sources.storage import finished_parts, part_folder, write_part
 from spamdex.sources.tables import read_table
 
 
@@ -77,6 +87,43 @@ def test_incremental_index_update_equals_rebuild(spark, odd_dir, scratch_dir):
         assert _postings(read_index_postings(spark, state)) == want
 
 
+def test_daily_batches_are_compacted_without_loss(spark, scratch_dir):
+    # Made-up scans: (day, uri, modified on day, text); day 3 brings an old version late and day 5 empties a file.
+    scans = [
+        (0, "a", 0, "x y y"), (0, "b", 0, "x"), (1, "a", 1, "x y"), (2, "a", 1, "x y"), (2, "c", 2, "z z"), (3, "a", 0, "late"),
+        (4, "b", 4, "x w"), (4, "b", 4, "x w"), (5, "c", 5, None), (6, "c", 6, "z z"), (7, "d", 7, "   "),
+    ]
+    start = datetime(2026, 1, 30)
+    rows = [(uri, start + timedelta(days=m), start + timedelta(days=d), text) for d, uri, m, text in scans]
+    table = spark.createDataFrame(rows, "uri string, modified_at timestamp, scanned_at timestamp, text string").cache()
+
+    history, before = [], Counter()
+    for day in range(8):
+        newest = {}
+        for d, uri, m, text in scans:
+            if d <= day:
+                newest[uri] = max(newest.get(uri, (m, d, text)), (m, d, text), key=lambda v: v[:2])
+        now = Counter((uri, w, n) for uri, (*_, text) in newest.items() if text and text.strip() for w, n in Counter(text.split()).items())
+        history.append(((start + timedelta(days=day)).date(), (now - before).total(), (before - now).total(), now.total()))
+        before = now
+
+    for size in (1, 3):  # days that are added at once
+        path = f"{scratch_dir}/by-{size}"
+        for first in range(0, 8, size):
+            batch = table.where(F.datediff("scanned_at", F.lit(start.date())).between(first, first + size - 1))
+            assert index_scan_days(spark, path, f"from-{first}", batch)
+            if first == 3:  # a compaction that broke off before its last write
+                spark.createDataFrame([("from-0",)], "value string").write.text(f"{path}/versions/merged-1-cut/_replaced")
+                os.makedirs(f"{path}/versions/merged-1-cut/unfinished")
+            compact_index(spark, path, fan=2)
+        assert len(finished_parts(spark, f"{path}/versions")) <= 2
+        assert not index_scan_days(spark, path, "from-0", table)
+        assert _postings(read_index_postings(spark, path)) == sorted(before)
+        assert sorted(tuple(r) for r in index_history(spark, path).collect()) == history
+        merged = [part_folder(spark, f"{path}/postings", n) for n in finished_parts(spark, f"{path}/versions") if n.startswith("merged-")]
+        assert "late" not in {r.word for r in spark.read.parquet(*merged).collect()}
+
+
 def test_a_part_is_read_once_and_only_if_finished(spark, scratch_dir):
     assert finished_parts(spark, f"{scratch_dir}/none") == {}
     for _ in range(2):  # a batch written again after a crash
