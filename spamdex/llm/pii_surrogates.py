@@ -1,16 +1,20 @@
 """Replace personal data in texts by keyed surrogates of the same kind.
 
 Every value is replaced by another one of the same format: letters stay
-letters of the same script, digits stay digits, names keep their gender. The
-replacement is a keyed one-to-one mapping, so equal values get equal
-surrogates in all documents, and different values different ones, without any
-exchange between documents.
+letters of the same script, digits stay digits, names keep their gender, phone
+numbers their country, addresses their kind of network and card numbers their
+brand and a valid check digit. The replacement is a keyed one-to-one mapping, so
+equal values get equal surrogates in all documents, and different values different
+ones, without any exchange between documents. Who knows the key can turn the
+mapping back, so it has to be kept as secret as the data.
 """
 
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import re
+import secrets
 import unicodedata
 from collections.abc import Callable
 from functools import lru_cache
@@ -80,6 +84,16 @@ TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Señor Señora Гос
 # Endings of surnames that show the gender.
 SURNAME_ENDINGS = ("ова", "ева", "ина", "ская", "ов", "ев", "ин", "ский")
 
+# Words that headings write with a capital after a word that is also a given name.
+NO_SURNAMES = set(
+    "A An The And Or But Nor Of In On At To For From By With Without About After Before Between Into Over Under Up Down Out Off As Is Are "
+    "Was Were Be Been Has Have Had Do Does Did Will Would Can Could May Might Must Shall Should Not No Yes If Then Than When While Where "
+    "Why How What Which Who This That These Those It Its He She They We You I My Your His Her Our Their Me Him Them Us All Any Some "
+    "Der Die Das Den Dem Des Ein Eine Und Oder Aber Im Am Zum Zur Von Vom Mit Für Auf Aus Bei Nach Ist Sind War Nicht "
+    "Le La Les Un Une Et Ou Mais Du Au Aux En Dans Pour Par Sur Avec Est Sont "
+    "El Los Las Una Y O Pero Del Al Con Por Para Sobre Es Son И Или Но В На С По Из От Для Не Это Και Ή Το Η Ο Στο Με Για Από".split()
+)
+
 NAME_LISTS = {name: names.split() for names in (*GIVEN_NAMES.values(), *UNCASED_NAMES.values()) for name in names.split()}
 CASED, UNCASED = (" ".join(table.values()).split() for table in (GIVEN_NAMES, UNCASED_NAMES))
 CAPITALISED = r"[^\W\d_a-zà-öø-ÿа-яёα-ω](?:[^\W\d_]{1,39}|(?<=[\u4e00-\u9fff]))"
@@ -91,7 +105,7 @@ NAME = re.compile(
 EMAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63}){1,8}")
 # Hexadecimal keys, other long mixtures of letters and digits, access keys in capitals, and bank account numbers.
 SECRET = re.compile(
-    r"(?<![A-Za-z0-9])(?=[A-Za-z]{0,99}[0-9])(?=[0-9]{0,99}[A-Za-z])"
+    r"(?<![A-Za-z0-9])(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])"
     r"(?:[0-9a-f]{24,}|[0-9A-F]{24,}|[A-Za-z0-9]{32,}|[A-Z0-9]{20,}|[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30})(?![A-Za-z0-9])"
 )
 ADDRESS = re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)")
@@ -101,11 +115,16 @@ ADDRESS_6 = re.compile(
     r"|(?:[0-9a-f]{1,4}:){2,7}:|:(?::[0-9a-f]{1,4}){2,7})(?![\w:])", re.I | re.A
 )
 NATIONAL_ID = re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])")
-CARD = re.compile(r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])")
+CARD = re.compile(r"(?<![\d.-])[2-6](?:[ -]?\d){12,18}(?![\d-])")
 PHONE = re.compile(
     r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\) ?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}([.-])\d{3}\1\d{4})(?!\w)"
 )
 
+# Country codes have one, two or three digits.
+COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
+PRIVATE_NETWORKS = [ipaddress.IPv4Network(n) for n in ("10.0.0.0/8", "172.16.0.0/12", "192.168.0.0/16")]
+VERSION = re.compile(r"(?:\bv|\bver\.?|\bversion|\brelease|\bbuild)[ :=]*$", re.I)
+
 
 def _shuffled(value: int, size: int, key: bytes, back: bool = False) -> int:
     """Keyed permutation of the numbers below ``size``: a Feistel network, repeated until it lands below."""
@@ -174,11 +193,42 @@ def _new_email(text: str, key: bytes) -> str:
     return _respelt(f"{name}@{host}", key) + dot + end
 
 
+def _network(value: int) -> object:
+    """The private network of an IPv4 address; None if it is public and "" if it belongs to nobody."""
+    address = ipaddress.IPv4Address(value)
+    private = next((n for n in PRIVATE_NETWORKS if address in n), None)
+    return private if private or address.is_global else ""
+
+
 def _new_address(text: str, key: bytes) -> str:
-    value = 0
-    for part in text.split("."):
-        value = value * 256 + int(part)
-    return ".".join(str(b) for b in _moved(value, 1 << 32, key).to_bytes(4, "big"))
+    value = int(ipaddress.IPv4Address(text))
+    network = _network(value)
+    if network:
+        first = int(network.network_address)
+        return str(ipaddress.IPv4Address(first + _moved(value - first, network.num_addresses, key)))
+    new = _moved(value, 1 << 32, key)
+    while _network(new) is not None:  # on along the mapping until the address is public again
+        new = _moved(new, 1 << 32, key)
+    return str(ipaddress.IPv4Address(new))
+
+
+def _check_digit(digits: str) -> int:
+    """The digit that completes a card number (Luhn)."""
+    doubled = (sum(divmod(2 * int(d), 10)) for d in digits[::-1][::2])
+    return -(sum(doubled) + sum(map(int, digits[::-1][1::2]))) % 10
+
+
+def _new_card(text: str, key: bytes) -> str:
+    """The first digit, which tells the brand, stays, and the last one is the check digit."""
+    digits = re.sub(r"\D", "", text)
+    new = digits[0] + _respelt(digits[1:-1], key)
+    left = iter(new + str(_check_digit(new)))
+    return "".join(next(left) if c.isdigit() else c for c in text)
+
+
+def _new_phone(text: str, key: bytes) -> str:
+    country = m[0] if (m := COUNTRY.match(text)) else ""
+    return country + _respelt(text[len(country) :], key)
 
 
 def _new_address_6(text: str, key: bytes) -> str:
@@ -209,8 +259,8 @@ KINDS: tuple[tuple[str, re.Pattern, Callable[[str, bytes], str]], ...] = (
     ("ip_address", ADDRESS, _new_address),
     ("ip6_address", ADDRESS_6, _new_address_6),
     ("national_id", NATIONAL_ID, _respelt),
-    ("card", CARD, _respelt),
-    ("phone", PHONE, _respelt),
+    ("card", CARD, _new_card),
+    ("phone", PHONE, _new_phone),
 )
 
 
@@ -221,17 +271,49 @@ def surrogate(kind: str, value: str, key: bytes, turn: int = 0) -> str:
     return make(value, hashlib.blake2b(f"{kind} {turn}".encode(), key=key, digest_size=32).digest())
 
 
+def _is_personal(text: str, start: int, end: int, kind: str) -> bool:
+    """Whether a match of the kind's pattern can belong to somebody."""
+    if kind == "card":
+        digits = re.sub(r"\D", "", text[start:end])
+        return (len(digits) > 13 or digits[0] == "4") and _check_digit(digits[:-1]) == int(digits[-1])
+    if kind == "ip_address":
+        known = _network(int(ipaddress.IPv4Address(text[start:end]))) != ""
+        return known and not VERSION.search(text, max(0, start - 12), start)
+    return True
+
+
+def _name_parts(text: str) -> set[str]:
+    """The words of all names in ``text``.
+
+    A word that the text also has in lower case, or that no surname is spelt like,
+    isn't a name, and a given name before such a word isn't sure to be one either.
+    """
+    parts: set[str] = set()
+    ordinary: dict[str, bool] = {}
+
+    def is_ordinary(word: str) -> bool:
+        if word not in ordinary:
+            small = word.lower()
+            ordinary[word] = word in NO_SURNAMES or (small != word and small in text and bool(re.search(rf"\b{re.escape(small)}\b", text)))
+        return ordinary[word]
+
+    for m in NAME.finditer(text):
+        title, *words = re.findall(r"[^\W\d_]+", m[0])
+        if title in TITLES.split():
+            parts.update(w for i, w in enumerate(words) if w not in NO_SURNAMES and not (i and is_ordinary(w)))
+        elif not any(map(is_ordinary, words)):
+            parts.update(words if is_ordinary(title) else [title, *words])
+    return parts
+
+
 def find_entities(text: str) -> list[tuple[int, int, str]]:
     """Places (start, end, kind) of personal data in order; where two overlap, the first one stays."""
     found: list[tuple[int, int, str]] = []
     has_digit = re.search(r"\d", text) is not None
     for kind, pattern, _ in KINDS:
         if "@" in text if kind == "email" else has_digit:
-            found += [(*m.span(), kind) for m in pattern.finditer(text)]
-    parts: set[str] = set()
-    for m in NAME.finditer(text):
-        parts.update(w for w in re.findall(r"[^\W\d_]+", m[0]) if w not in TITLES.split())
-    if parts:  # the same person may be named again by one part of the name
+            found += [(*m.span(), kind) for m in pattern.finditer(text) if _is_personal(text, *m.span(), kind)]
+    if parts := _name_parts(text):  # the same person may be named again by one part of the name
         found += [(*m.span(), "name") for m in re.finditer(rf"\b(?:{'|'.join(sorted(map(re.escape, parts)))})\b", text)]
     order = [kind for kind, _, _ in KINDS] + ["name"]
     clear, last = [], 0
@@ -259,7 +341,7 @@ def replace_entities(text: str | None, key: bytes) -> tuple[str | None, int]:
         same = (kind, value.lower() if kind in ("email", "ip6_address") else value)
         if same not in given:
             turn = 0
-            while (new := surrogate(*same, key, turn)) in used:
+            while (new := surrogate(*same, key, turn)) in used or new == same[1] and turn < 99:
                 turn += 1
             given[same] = new
             used.add(new)
@@ -268,6 +350,11 @@ def replace_entities(text: str | None, key: bytes) -> tuple[str | None, int]:
     return "".join([*out, text[last:]]), len(places)
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The key in the session's setting ``spark.spamdex.surrogateKey``, or a new random one."""
+    return spark.conf.get("spark.spamdex.surrogateKey", None) or secrets.token_hex(32)
+
+
 def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced; all other columns stay.
 
@@ -294,6 +381,6 @@ def surrogate_texts(docs: DataFrame, key: str) -> DataFrame:
     return docs.select("doc_id", replaced("text").alias("new")).select("doc_id", "new.*")
 
 
-def documents_with_surrogates(spark: SparkSession, root: str, key: str = "set a key of your own") -> DataFrame:
-    """The ``documents`` table's texts with personal data replaced."""
-    return surrogate_texts(read_table(spark, root, DOCUMENTS), key)
+def documents_with_surrogates(spark: SparkSession, root: str) -> DataFrame:
+    """The ``documents`` table's texts with personal data replaced, with the session's key."""
+    return surrogate_texts(read_table(spark, root, DOCUMENTS), surrogate_key(spark))

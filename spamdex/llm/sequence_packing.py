@@ -13,9 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from spamdex.llm.byte_bpe import encode_text, read_ranks
 from spamdex.llm.common import saved
@@ -86,17 +87,34 @@ def local_search(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.nda
     return np.unique(bins, return_inverse=True)[1]
 
 
+def _pairs(homes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of pieces in one bin that differ in their lengths, for pieces sorted by bin and length.
+
+    Of pieces with equal lengths, two are enough. So a bin has few pairs, however small its pieces are.
+    """
+    third = np.zeros(len(homes), bool)
+    third[2:] = (homes[2:] == homes[:-2]) & (sizes[2:] == sizes[:-2])
+    rows, firsts, seconds = np.flatnonzero(~third), [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for apart in range(1, len(rows)):
+        same = np.flatnonzero(homes[rows[apart:]] == homes[rows[:-apart]])
+        if not len(same):
+            break
+        firsts.append(rows[same])
+        seconds.append(rows[same + apart])
+    return np.concatenate(firsts), np.concatenate(seconds)
+
+
 def _give_away(source: int, lengths: np.ndarray, bins: np.ndarray, fill: np.ndarray, items: np.ndarray, capacity: int) -> bool:
     """Make the exchange that shrinks ``source`` most; False if there is none."""
     others = items[bins[items] != source]
     others = others[np.lexsort((lengths[others], bins[others]))]
     homes, sizes = bins[others], lengths[others]
-    # What a bin can hand back: nothing, one piece, or two neighbours in its order.
-    pairs = np.flatnonzero(homes[:-1] == homes[1:])
+    first, second = _pairs(homes, sizes)
+    # What a bin can hand back: nothing, one piece, or two.
     options = [
         (homes, np.zeros_like(sizes), []),
         (homes, sizes, [others]),
-        (homes[pairs], sizes[pairs] + sizes[pairs + 1], [others[pairs], others[pairs + 1]]),
+        (homes[first], sizes[first] + sizes[second], [others[first], others[second]]),
     ]
     best, trade = 0, None
     for piece in items[bins[items] == source].tolist():
@@ -139,28 +157,39 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE, group_pieces: int =
 
     Pieces are dealt evenly into groups of about ``group_pieces`` whatever their
     document, and each group is packed by one task. A group wastes less than a
-    sequence or two, so packing them apart costs next to nothing.
+    sequence or two, so packing them apart costs next to nothing. A sequence is
+    numbered after its first piece, so the numbers are unique in any partitioning.
     """
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = [b for b in batches if len(b)]
-        if not rows:
-            return
-        group = pd.concat(rows, ignore_index=True)
-        lengths = group.length.to_numpy()
-        bins = np.empty(len(group), np.int64)
+    def packed(rows: pa.Table) -> pa.Table:
+        lengths, ids = rows["length"].to_numpy(), rows["sequence_id"].to_numpy()
+        bins = np.empty(len(rows), np.int64)
         full = lengths == capacity
         bins[full] = np.arange(full.sum())
         if not full.all():
             rest = lengths[~full]
             bins[~full] = full.sum() + local_search(rest, best_fit(rest, capacity), capacity)
-        group["sequence_id"] = (TaskContext.get().partitionId() << 32) + bins
-        group["offset"] = group.groupby("sequence_id").length.cumsum() - group.length
-        yield group
+        order = np.argsort(bins, kind="stable")
+        firsts = np.flatnonzero(np.diff(bins[order], prepend=-1))
+        ends = np.cumsum(lengths[order])
+        starts, sizes = ends - lengths[order], np.diff(firsts, append=len(order))
+        places = pa.array(starts - np.repeat(starts[firsts], sizes)), pa.array(np.repeat(ids[order][firsts], sizes))
+        return rows.take(order).drop(["sequence_id"]).append_column("sequence_id", places[1]).append_column("offset", places[0])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= 2 * group_pieces:  # several groups came in one task
+                yield from packed(pa.Table.from_batches(held)).to_batches()
+                held = []
+        if any(map(len, held)):
+            yield from packed(pa.Table.from_batches(held)).to_batches()
 
     groups = max(1, math.ceil(pieces.count() / group_pieces))
-    kind = f"{pieces.select('doc_id').schema.simpleString()[7:-1].replace(':', ' ', 1)}, piece int, start long, length long"
-    return pieces.repartition(groups).mapInPandas(pack, f"{kind}, ids_crc32 long, sequence_id long, offset long")
+    numbered = pieces.select("doc_id", "piece", "start", "length", "ids_crc32", F.monotonically_increasing_id().alias("sequence_id"))
+    kinds = StructType([*numbered.schema, StructField("offset", LongType())])
+    return numbered.repartition(groups).mapInArrow(pack, kinds)
 
 
 def pack_documents(docs: DataFrame, ranks: bytes, capacity: int = SEQUENCE) -> DataFrame:
