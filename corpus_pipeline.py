@@ -11,15 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spamdex.llm.byte_bpe import read_ranks
 from spamdex.llm.common import saved
-from spamdex.llm.pii_surrogates import with_surrogates
+from spamdex.llm.pii_surrogates import surrogate_key, with_surrogates
 from spamdex.llm.quality_classifier import keep_likely_good
 from spamdex.llm.quality_rules import keep_good_documents
 from spamdex.llm.sequence_packing import pack_documents
 from spamdex.llm.simhash import keep_one_of_each_group
 from spamdex.sources.tables import DOCUMENTS, LABELS, read_table
 
-SURROGATE_KEY = "set a key of your own"
-
 
 def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that break no quality rule."""
@@ -38,7 +36,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 def personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents with personal data replaced by surrogates."""
-    return with_surrogates(docs, SURROGATE_KEY)
+    return with_surrogates(docs, surrogate_key(spark))
 
 
 def packing(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
