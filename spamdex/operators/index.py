@@ -9,19 +9,20 @@ does), the count needs no further exchange.
 The map form ``word -> {doc -> count}`` groups postings by word. One entry
 per document holding the word is inherent to that form, so its largest row
 grows with the number of documents holding the most common word; use the
-flat postings, :func:`document_frequency` or :func:`sharded_index` where
-that matters.
+flat postings, :func:`document_frequency`, :func:`sharded_index` or
+:func:`delta_blocks` where that matters.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spamdex.functions.render import render_index_line, render_posting, sorted_entries, utf16_key
 from spamdex.functions.tokens import classifier_tokens, index_tokens
+from spamdex.sources.storage import new_output_path
 
 TOKENIZERS = {"index": index_tokens, "classifier": classifier_tokens}
 
@@ -113,3 +114,45 @@ def top_words(postings: DataFrame, k: int = 100) -> DataFrame:
 def document_lengths(docs: DataFrame, id_col: str = "uri", keys: Sequence[str] = ()) -> DataFrame:
     """``id``, ``keys``... and ``n_tokens``, the document's index-word count."""
     return docs.select(id_col, *keys, F.size(index_tokens(F.col("text"))).cast("bigint").alias("n_tokens"))
+
+
+def numbered(docs: DataFrame, id_col: str = "uri") -> DataFrame:
+    """``id`` and ``doc``: the documents' places, from 0, in code-point order of their ids.
+
+    The sorted ids are written as a table. A row's place is its place in its own
+    partition plus the rows of all partitions before it, of which there is one number each.
+    """
+    spark = docs.sparkSession
+    path = new_output_path(spark, "sorted_ids")
+    rows = docs.select(id_col).orderBy(id_col).select(id_col, F.monotonically_increasing_id().alias("place"))
+    rows.select(id_col, F.shiftright("place", 33).alias("part"), F.col("place").bitwiseAND((1 << 33) - 1).alias("place")).write.parquet(path)
+    stored = spark.read.parquet(path)
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stored.groupBy("part").agg(F.count(F.lit(1)).alias("n")).select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    return stored.join(starts, "part").select(id_col, (F.col("start") + F.col("place")).alias("doc"))
+
+
+def delta_blocks(postings: DataFrame, numbers: DataFrame, id_col: str = "uri", size: int = 128, range_docs: int = 1 << 16) -> DataFrame:
+    """The index in blocks of ``size`` postings: ``word``, ``block``, ``doc_gaps`` and ``counts``.
+
+    ``numbers`` has the ``doc`` number of each id. ``doc_gaps`` holds a block's first
+    number and then the distances between neighbouring ones. Postings are
+    ranked within ranges of ``range_docs`` documents, and each range starts where the
+    one before it ends, so a word that is in all documents is never sorted as a whole.
+    """
+    rows = postings.join(numbers, id_col).select("word", "doc", "count", F.floor(F.col("doc") / range_docs).alias("range"))
+    before = Window.partitionBy("word").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("word", "range").agg(F.count(F.lit(1)).alias("n")).select(
+        "word", "range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")
+    )
+    place = F.col("start") + F.row_number().over(Window.partitionBy("word", "range").orderBy("doc")) - 1
+    ranked = rows.join(starts, ["word", "range"]).select("word", F.floor(place / size).cast("int").alias("block"), "doc", "count")
+    blocks = ranked.groupBy("word", "block").agg(F.array_sort(F.collect_list(F.struct("doc", "count"))).alias("held"))
+    gaps = F.transform("held.doc", lambda doc, i: F.when(i == 0, doc).otherwise(doc - F.get("held.doc", i - 1)))
+    return blocks.select("word", "block", gaps.alias("doc_gaps"), F.col("held.count").alias("counts"))
+
+
+def decoded_blocks(blocks: DataFrame) -> DataFrame:
+    """``word``, ``doc`` and ``count`` of every posting in :func:`delta_blocks`."""
+    sums = F.transform("doc_gaps", lambda gap, i: F.aggregate(F.slice("doc_gaps", 1, i + 1), F.lit(0).cast("bigint"), lambda a, b: a + b))
+    return blocks.select("word", F.inline(F.arrays_zip(sums.alias("doc"), F.col("counts").alias("count"))))

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spamdex.operators.index import (
+    delta_blocks,
     document_frequency,
     document_lengths,
     index_lines,
     inverted_index,
+    numbered,
     posting_lines,
     sharded_index,
     term_counts,
@@ -23,7 +25,7 @@ from spamdex.operators.index import (
 )
 from spamdex.functions.tokens import index_tokens
 from spamdex.operators.sketches import approx_distinct, heavy_hitters, length_quantiles
-from spamdex.plans.corpus import mail_documents
+from spamdex.plans.corpus import mail_document_keys, mail_documents
 from spamdex.sources.index_text import read_index_lines, write_index_text
 from spamdex.sources.storage import new_output_path
 
@@ -115,6 +117,18 @@ def sharded_inverted_index(spark: SparkSession, root: str) -> DataFrame:
     return sharded_index(term_counts(mail_documents(spark, root)))
 
 
+def delta_coded_index(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """The inverted index as delta-coded blocks of 128 postings: word, block, doc_gaps, counts.
+
+    Writes the blocks to ``blocks`` and the documents' numbers and uris to ``documents``.
+    """
+    path = out_path or new_output_path(spark, "delta_coded_index")
+    numbered(mail_document_keys(spark, root)).write.mode("errorifexists").parquet(f"{path}/documents")
+    blocks = delta_blocks(term_counts(mail_documents(spark, root)), spark.read.parquet(f"{path}/documents"))
+    blocks.write.mode("errorifexists").parquet(f"{path}/blocks")
+    return spark.read.parquet(f"{path}/blocks")
+
+
 def approx_frequent_words(spark: SparkSession, root: str, support: float = 0.005) -> DataFrame:
     """Words making up at least 0.5 % of all index tokens, with their counts."""
     words = mail_documents(spark, root).select(F.explode(index_tokens(F.col("text"))).alias("word"))

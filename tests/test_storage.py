@@ -37,7 +37,7 @@ def _write(path: str, data: bytes) -> None:
         fh.write(data)
 
 
-def test_read_whole_files_keeps_eligible_files_whole(spark, scratch_dir):
+def test_read_whole_files_keeps_eligible_files_whole(spark, scratch_dir, monkeypatch):
     # Made-up drop folder: plain, BOM, invalid byte, Latin-1, CRLF, odd names,
     # a hidden file, a checksum file, a nested file and an empty file.
     root = f"{scratch_dir}/drop"
@@ -65,6 +65,14 @@ def test_read_whole_files_keeps_eligible_files_whole(spark, scratch_dir):
         "s001/c/ünïcode.md": "naïve\U0001F600",
     }
     assert got == {k: (v, len(v)) for k, v in want.items()}
+    monkeypatch.setattr("spamdex.sources.files.BATCH_BYTES", 20)
+    with_empty = {r.name.split("/drop/", 1)[1]: r.text for r in read_whole_files(spark, root, include_empty=True).collect()}
+    assert with_empty == want | {"s000/b/empty.txt": ""}
+    with monkeypatch.context() as patched:  # a store that only Spark can open
+        patched.setattr("spamdex.sources.files._open", lambda base: None)
+        rows = read_whole_files(spark, root, include_empty=True).collect()
+        assert {r.name.split("/drop/", 1)[1]: r.text for r in rows} == with_empty
+    assert read_whole_files(spark, f"{root}/s001", depth=3).isEmpty()
     only_txt = {r["name"].rsplit("/", 1)[1] for r in read_whole_files(spark, root, name_glob="*.txt").collect()}
     assert only_txt == {"plain.txt", "bom.txt", "bad byte+1.txt", "latin%20one.txt"}
 
