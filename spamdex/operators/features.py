@@ -19,11 +19,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from spamdex.functions.hashing import java_bucket
 from spamdex.functions.tokens import classifier_tokens
+from spamdex.sources.storage import new_output_path
 
 NUM_FEATURES = 200
 PAIR_TYPE = "array<struct<bucket:int,tf:double>>"
@@ -93,6 +96,24 @@ def dense_features(pairs: Column, num_features: int = NUM_FEATURES) -> Column:
     return F.concat(filled, F.array_repeat(F.lit(0.0), F.lit(num_features) - F.size(filled)))
 
 
+def with_vectors(rows: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
+    """``rows`` with their ``pairs`` as a sparse Spark ML vector, ``features``.
+
+    The rows are written as a table on the way: a vector is stored as a struct, and
+    only a reader can take such a struct for a vector. Wide features cost no more
+    than narrow ones.
+    """
+    spark, path = rows.sparkSession, new_output_path(rows.sparkSession, "vectors")
+    stored = F.struct(
+        F.lit(0).cast("tinyint").alias("type"), F.lit(num_features).alias("size"),
+        F.col("pairs.bucket").alias("indices"), F.col("pairs.tf").alias("values"),
+    )
+    table = rows.withColumn("features", stored).drop("pairs")
+    table.write.parquet(path)
+    fields = [StructField("features", VectorUDT()) if f.name == "features" else f for f in table.schema]
+    return spark.read.schema(StructType(fields)).parquet(path)
+
+
 def sparse_dot(pairs: Column, weights: Sequence[float]) -> Column:
     """Σ weights[bucket] · tf over ``pairs``; ``weights`` become a literal."""
     w = F.array(*[F.lit(float(x)) for x in weights])

@@ -25,11 +25,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spamdex.operators.features import NUM_FEATURES, dense_features, sparse_dot, token_dot
+from spamdex.operators.features import NUM_FEATURES, sparse_dot, token_dot, with_vectors
 from spamdex.session import cut_lineage
 
 BLOCK_ROWS = 2048  # documents per block
@@ -179,10 +178,7 @@ def fit_logistic_lbfgs(
     No intercept and no feature scaling, so the objective is the one the
     gradient-descent fit walks down, solved to convergence.
     """
-    data = pairs_df.select(
-        F.col(label_col).cast("double").alias("label"),
-        array_to_vector(dense_features(F.col("pairs"), num_features)).alias("features"),
-    )
+    data = with_vectors(pairs_df.select(F.col(label_col).cast("double").alias("label"), "pairs"), num_features)
     lr = LogisticRegression(
         regParam=reg_param, elasticNetParam=0.0, fitIntercept=False, standardization=False,
         maxIter=max_iter, tol=tol, family="binomial",

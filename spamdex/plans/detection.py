@@ -9,11 +9,10 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.ml import Estimator
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spamdex.operators.features import NUM_FEATURES, bucket_pairs, dense_features
+from spamdex.operators.features import NUM_FEATURES, bucket_pairs, with_vectors
 from spamdex.plans.corpus import inbound_messages, labelled_features, score_messages, train_detector, verdict
 from spamdex.plans.logistic_jobs import train_logistic
 from spamdex.sources.files import read_whole_files
@@ -31,14 +30,16 @@ def classify_folder(spark: SparkSession, root: str, folder: str, depth: int = 3)
     """name, verdict of every ``.txt`` file ``depth`` levels under ``folder``, empty files included.
 
     The model is the one of :func:`detect_spam`, trained on the corpus in
-    ``root``; a missing corpus raises ``TypeError``.
+    ``root``; a missing corpus raises ``FileNotFoundError``, and one without documents ``ValueError``.
     """
     try:
         model = train_detector(spark, root)
     except AnalysisException as error:
-        raise TypeError(f"no training corpus in {root}") from error
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(f"no training corpus in {root}") from error
     if not model.labels:
-        raise TypeError(f"the training corpus in {root} has no documents")
+        raise ValueError(f"the training corpus in {root} has no documents")
     mails = read_whole_files(spark, folder, depth, "*.txt", include_empty=True)
     return score_messages(mails, model).select("name", "verdict")
 
@@ -109,18 +110,16 @@ def train_by_code(spark: SparkSession, root: str, code: int):
 def custom_estimator(spark: SparkSession, root: str, estimator: Estimator | None = None, num_features: int = NUM_FEATURES) -> DataFrame:
     """Fit a caller-supplied Spark ML estimator on the labelled features; score inbound mail.
 
-    The estimator sees ``label`` and a dense ``features`` vector of bucket
+    The estimator sees ``label`` and ``features``, a sparse vector of bucket
     counts (train side of the split); inbound messages are featurized the
     same way. Default: Spark ML's multinomial naive Bayes with smoothing 0.5.
     Rows: msg_id, prediction, verdict.
     """
     est = estimator or NaiveBayes(smoothing=0.5, modelType="multinomial")
-    feats = labelled_features(spark, root, num_features=num_features).where(F.col("split") == "train")
-    train = feats.select("label", array_to_vector(dense_features(F.col("pairs"), num_features)).alias("features"))
-    fitted = est.fit(train)
+    train = labelled_features(spark, root, num_features=num_features).where(F.col("split") == "train")
+    fitted = est.fit(with_vectors(train.select("label", "pairs"), num_features))
     messages = inbound_messages(spark, root).withColumn("has_text", F.col("text").isNotNull())
     pairs = bucket_pairs(messages, "msg_id", "text", keys=("has_text",), num_features=num_features)
-    vectors = pairs.select("msg_id", "has_text", array_to_vector(dense_features(F.col("pairs"), num_features)).alias("features"))
-    scored = fitted.transform(vectors)
+    scored = fitted.transform(with_vectors(pairs.select("msg_id", "has_text", "pairs"), num_features))
     prediction = F.when(F.col("has_text"), F.col("prediction").cast("double"))
     return scored.select("msg_id", prediction.alias("prediction")).withColumn("verdict", verdict(F.col("prediction")))

@@ -140,7 +140,7 @@ def test_folder_mails_are_classified_with_the_empty_ones(spark, small_dir, scrat
 
 
 def test_a_missing_corpus_is_named(spark, scratch_dir):
-    with pytest.raises(TypeError, match="no training corpus"):
+    with pytest.raises(FileNotFoundError, match="no training corpus"):
         classify_folder(spark, f"{scratch_dir}/none", scratch_dir)
 
 
