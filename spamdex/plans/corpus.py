@@ -7,6 +7,7 @@ Every job takes ``root``, a folder holding the domain's Parquet tables
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from spamdex.functions.labels import holdout_side, path_label
 from spamdex.operators.bayes import NaiveBayesModel, fit_naive_bayes
 from spamdex.operators.features import NUM_FEATURES, bucket_pairs, token_buckets, with_murmur3_pairs
 from spamdex.operators.versions import current_document_keys, current_documents, first_deliveries
+from spamdex.sources.storage import new_output_path
 from spamdex.sources.tables import INBOUND_MAILS, MAIL_FILES, read_table
 
 
@@ -47,15 +49,32 @@ def labelled_features(
     return bucket_pairs(docs, "uri", "text", keys=("label", "split", *keys), num_features=num_features, scheme=scheme)
 
 
+def feature_table(spark: SparkSession, root: str, name: str | None = None, buckets: int | None = None, num_features: int = NUM_FEATURES, scheme: str = "java") -> DataFrame:
+    """The rows of :func:`labelled_features`, stored as the table ``name`` for any number of training jobs.
+
+    The table lies in ``buckets`` by ``uri`` (by default as many as the session's
+    shuffle partitions), so joins and groupings by ``uri`` need no exchange. Fails
+    if the table exists. Without a ``name``, it gets a new one.
+    """
+    name = name or f"labelled_features_{uuid.uuid4().hex}"
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = labelled_features(spark, root, num_features=num_features, scheme=scheme).repartition(buckets, "uri")
+    rows.write.bucketBy(buckets, "uri").sortBy("uri").option("path", new_output_path(spark, name)).saveAsTable(name)
+    return spark.table(name)
+
+
 def inbound_messages(spark: SparkSession, root: str, columns: Sequence[str] = ("text",)) -> DataFrame:
     """Each inbound ``msg_id`` once, from its earliest delivery."""
     return first_deliveries(read_table(spark, root, INBOUND_MAILS), columns)
 
 
-def train_detector(spark: SparkSession, root: str, smoothing: float = 1.0) -> NaiveBayesModel:
-    """Naive Bayes on the training side of the labelled corpus: the spam detector."""
-    feats = labelled_features(spark, root).where(F.col("split") == "train")
-    return fit_naive_bayes(feats, smoothing=smoothing)
+def train_detector(spark: SparkSession, root: str, smoothing: float = 1.0, features: DataFrame | None = None) -> NaiveBayesModel:
+    """Naive Bayes on the training side of the labelled corpus: the spam detector.
+
+    ``features`` are those of a stored :func:`feature_table`; without them they are made anew.
+    """
+    feats = labelled_features(spark, root) if features is None else features
+    return fit_naive_bayes(feats.where(F.col("split") == "train"), smoothing=smoothing)
 
 
 def verdict(prediction: Column) -> Column:

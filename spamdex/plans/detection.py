@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spamdex.operators.features import NUM_FEATURES, bucket_pairs, with_vectors
-from spamdex.plans.corpus import inbound_messages, labelled_features, score_messages, train_detector, verdict
+from spamdex.plans.corpus import feature_table, inbound_messages, labelled_features, score_messages, train_detector, verdict
 from spamdex.plans.logistic_jobs import train_logistic
 from spamdex.sources.files import read_whole_files
 from spamdex.sources.model_store import load_model, save_model
@@ -57,8 +57,9 @@ def sender_spam_share(spark: SparkSession, root: str) -> DataFrame:
 
 def nb_vs_lr_agreement(spark: SparkSession, root: str) -> DataFrame:
     """Messages with text per (naive Bayes verdict, logistic verdict) pair."""
-    nb = train_detector(spark, root)
-    lr, _ = train_logistic(spark, root)
+    features = feature_table(spark, root)
+    nb = train_detector(spark, root, features=features)
+    lr, _ = train_logistic(spark, root, features=features)
     messages = inbound_messages(spark, root).where(F.col("text").isNotNull())
     nb_scored = score_messages(messages, nb).select("msg_id", "text", F.col("verdict").alias("nb_verdict"))
     both = score_messages(nb_scored, lr).select("nb_verdict", F.col("verdict").alias("lr_verdict"))
@@ -71,8 +72,9 @@ def model_round_trip(spark: SparkSession, root: str, out_path: str | None = None
     Rows: algorithm ('naive_bayes' or 'logistic'), msg_id, verdict.
     """
     base = out_path or new_output_path(spark, "models")
-    save_model(spark, train_detector(spark, root), f"{base}/naive_bayes")
-    save_model(spark, train_logistic(spark, root)[0], f"{base}/logistic")
+    features = feature_table(spark, root)
+    save_model(spark, train_detector(spark, root, features=features), f"{base}/naive_bayes")
+    save_model(spark, train_logistic(spark, root, features=features)[0], f"{base}/logistic")
     messages = inbound_messages(spark, root)
     outs = []
     for algorithm in ("naive_bayes", "logistic"):

@@ -18,9 +18,11 @@ from spamdex.sources.model_store import load_model, save_model
 from spamdex.sources.storage import new_output_path
 
 
-def train_logistic(spark: SparkSession, root: str, record_loss: bool = False) -> tuple[LogisticModel, list[float]]:
-    """Gradient-descent fit on all labelled documents of the corpus."""
-    return fit_logistic_gd(labelled_features(spark, root), record_loss=record_loss)
+def train_logistic(
+    spark: SparkSession, root: str, record_loss: bool = False, features: DataFrame | None = None
+) -> tuple[LogisticModel, list[float]]:
+    """Gradient-descent fit on all labelled documents of the corpus, or on their stored ``features``."""
+    return fit_logistic_gd(labelled_features(spark, root) if features is None else features, record_loss=record_loss)
 
 
 def weights_table(spark: SparkSession, weights) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spamdex.operators.bayes import fit_naive_bayes
 from spamdex.operators.stored_models import LOGISTIC_SUFFIX, NAIVE_BAYES_SUFFIX, score_with_models, usable_models, validity
-from spamdex.plans.corpus import inbound_messages, labelled_features, train_detector
+from spamdex.plans.corpus import feature_table, inbound_messages, labelled_features, train_detector
 from spamdex.plans.logistic_jobs import train_logistic
 from spamdex.sources.model_store import read_model_folders, save_model
 from spamdex.sources.storage import new_output_path
@@ -76,9 +76,10 @@ def score_model_folders(spark: SparkSession, root: str, folder: str, rejected_pa
 def save_trained_models(spark: SparkSession, root: str, folder: str) -> None:
     """Train naive Bayes with both hash schemes and the logistic model, and save each in ``folder``."""
     newer = labelled_features(spark, root, scheme="murmur3").where(F.col("split") == "train")
-    save_model(spark, train_detector(spark, root), f"{folder}/trained-naive-bayes")
+    features = feature_table(spark, root)
+    save_model(spark, train_detector(spark, root, features=features), f"{folder}/trained-naive-bayes")
     save_model(spark, fit_naive_bayes(newer, hash_scheme="murmur3"), f"{folder}/trained-naive-bayes-murmur3")
-    save_model(spark, train_logistic(spark, root)[0], f"{folder}/trained-logistic")
+    save_model(spark, train_logistic(spark, root, features=features)[0], f"{folder}/trained-logistic")
 
 
 def vote_of_model_folders(spark: SparkSession, root: str, folder: str) -> DataFrame:

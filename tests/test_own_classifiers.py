@@ -9,10 +9,10 @@ from pyspark.ml.classification import LogisticRegression
 from reference_impl import java_bucket, java_split, naive_bayes
 
 from spamdex.plans.bayes_jobs import nb_model
-from spamdex.plans.corpus import inbound_messages, labelled_features, mail_documents
+from spamdex.plans.corpus import feature_table, inbound_messages, labelled_features, mail_documents, train_detector
 from spamdex.plans.detection import custom_estimator, train_classifier_by_code
 from spamdex.plans.features import training_set
-from spamdex.plans.logistic_jobs import lr_weights
+from spamdex.plans.logistic_jobs import lr_weights, train_logistic
 
 
 def test_training_rows_hold_label_and_counts(spark, odd_dir):
@@ -54,3 +54,18 @@ def test_own_estimators_see_the_counts(spark, odd_dir):
 def test_wide_features_fit(spark, small_dir):
     found = custom_estimator(spark, small_dir, LogisticRegression(maxIter=3), num_features=1 << 18)
     assert {r.verdict for r in found.collect()} <= {"SPAM", "HAM", None}
+
+
+def test_training_jobs_share_one_table_without_exchanges(spark, small_dir):
+    table = feature_table(spark, small_dir, buckets=4)
+    assert train_detector(spark, small_dir, features=table).theta == train_detector(spark, small_dir).theta
+    stored, fresh = (train_logistic(spark, small_dir, features=t)[0].weights for t in (table, None))
+    assert stored == pytest.approx(fresh, abs=1e-6)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = table.join(table.groupBy("uri").count(), "uri")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert joined.count() == table.count()
