@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spamdex.llm.common import utf8
+from spamdex.llm.common import saved, utf8
 from spamdex.llm.isolation_forest import Forest, fit_forest
 from spamdex.sources.tables import DOCUMENTS, LABELS, read_table
 
@@ -101,23 +101,32 @@ class RulesModel:
     def scores(self, counts: pd.DataFrame) -> np.ndarray:
         return self.forest.scores(shares(counts)) if self.forest and len(counts) else np.zeros(len(counts))
 
-    def verdicts(self) -> Column:
-        """Struct of the counts of column ``text``, base_failed, score and kept."""
+    def verdicts(self, counts: Column) -> Column:
+        """Struct of base_failed, kept and anomaly for the struct :func:`rule_counts` makes."""
         model = self
 
-        @F.pandas_udf(COUNTS_TYPE[:-1] + ", base_failed: boolean, anomaly: double, kept: boolean>")
-        def judged(texts: pd.Series) -> pd.DataFrame:
-            counts = count_texts(texts)
+        @F.pandas_udf("struct<base_failed: boolean, kept: boolean, anomaly: double>")
+        def judged(counts: pd.DataFrame) -> pd.DataFrame:
             failed, anomaly = base_failed(counts), model.scores(counts)
-            return counts.assign(base_failed=failed, anomaly=anomaly, kept=~failed & (anomaly <= model.threshold))
+            return pd.DataFrame({"base_failed": failed, "kept": ~failed & (anomaly <= model.threshold), "anomaly": anomaly})
 
-        return judged(utf8("text"))
+        return judged(counts)
+
+
+def rule_counts(text: Column | str) -> Column:
+    """Struct of the counts of a text."""
+
+    @F.pandas_udf(COUNTS_TYPE)
+    def counts(texts: pd.Series) -> pd.DataFrame:
+        return count_texts(texts)
+
+    return counts(utf8(text))
 
 
 def fit_quality_rules(
-    docs: DataFrame, labels: DataFrame, sample_rows: int = 4096, good_weight: float = 10.0, bins: int = 2000
+    counted: DataFrame, labels: DataFrame, sample_rows: int = 4096, good_weight: float = 10.0, bins: int = 2000
 ) -> RulesModel:
-    """Fit the forest and calibrate its threshold.
+    """Fit the forest and calibrate its threshold on ``counted``, doc_id and counts of each document.
 
     The forest is fitted on the rule statistics of the good ones among at most
     ``sample_rows`` labelled documents. The threshold uses every labelled document: it
@@ -126,18 +135,13 @@ def fit_quality_rules(
     documents, only the fixed rules reject.
     """
     marks = labels.where("quality in (0, 1)").select(F.col("doc_id").alias("labelled_id"), "quality")
-
-    @F.pandas_udf(COUNTS_TYPE)
-    def rule_counts(texts: pd.Series) -> pd.DataFrame:
-        return count_texts(texts)
-
-    counted = docs.select("doc_id", rule_counts(utf8("text")).alias("counts"))
     known = counted.join(marks, F.col("doc_id") == F.col("labelled_id")).select("doc_id", "quality", "counts.*").cache()
     # The filter after the limit makes executors pick the sample, not the driver.
     picked = known.orderBy(F.xxhash64("doc_id"), *COUNTS).limit(sample_rows)
     sample = picked.where(~base_failed(picked)).toPandas()
     values, good = shares(sample), (sample.quality == 1).to_numpy()
     if not good.any():
+        known.unpersist()
         return RulesModel(None, 1.0)
     model = RulesModel(fit_forest(values[good], values.min(axis=0), values.max(axis=0)), 1.0)
 
@@ -157,18 +161,25 @@ def fit_quality_rules(
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
-    """One row per document: doc_id, the counts, base_failed, anomaly and kept.
+    """One row per document: doc_id, counts, base_failed, kept, and then further counts and the anomaly.
 
-    Null, empty and blank texts have no words and fail the fixed rules. Repeated
-    rows are judged alike. Other columns of ``docs`` are not read.
+    Every text is counted once. Null, empty and blank texts have no words and fail
+    the fixed rules. Repeated rows are judged alike. Other columns of ``docs`` are not read.
     """
-    model = fit_quality_rules(docs, labels, **options)
-    return docs.select("doc_id", model.verdicts().alias("verdict")).select("doc_id", "verdict.*")
+    counted = saved(docs.select("doc_id", rule_counts("text").alias("counts")), "rule-counts")
+    model = fit_quality_rules(counted, labels, **options)
+    named, further = ([f"counts.{c}" for c in part] for part in (COUNTS[:5], COUNTS[5:]))
+    judged = counted.withColumn("verdict", model.verdicts(F.col("counts")))
+    return judged.select("doc_id", *named, "verdict.base_failed", "verdict.kept", *further, "verdict.anomaly")
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
-    """The documents that pass the rules, with all their columns."""
-    return docs.where(fit_quality_rules(docs, labels, **options).verdicts()["kept"])
+    """The documents that pass the rules, with all their columns.
+
+    Null, empty and blank texts don't pass.
+    """
+    model = fit_quality_rules(docs.select("doc_id", rule_counts("text").alias("counts")), labels, **options)
+    return docs.where(model.verdicts(rule_counts("text"))["kept"])
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
