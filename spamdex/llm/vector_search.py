@@ -5,11 +5,15 @@ sorted. A search opens a window around the query on every line and widens all of
 them step by step. Vectors that fall into enough windows are verified with the
 exact inner product, until the windows are wide enough to have caught whatever
 could still be nearer.
+
+Vectors are dealt into blocks. Each block is shuffled and indexed once, and the
+queries then stream past it, so only they are copied.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +29,8 @@ WIDEN = 2.0  # growth from one step to the next
 # A vector exactly as far away as the windows are half wide falls into each with
 # probability 0.683. The threshold lies this many standard deviations lower.
 MARGIN = 1.0
-BLOCK_ROWS = 32_768  # vectors indexed by one task
-QUERY_ROWS = 1_024  # queries answered by one task
+BLOCK_ROWS = 65_536  # most vectors in one index, on average
+LEAST_ROWS = 4_096  # smaller tables aren't dealt out further to occupy more cores
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -62,6 +66,7 @@ class CollisionIndex:
             checked[skip] = True
         low = high = np.array([np.searchsorted(s, c) for s, c in zip(self.sorted, centre, strict=True)])
         rows, scores, reach = np.empty(0, np.int64), np.empty(0), NARROW
+        slack = 1e-12 * self.radius * np.linalg.norm(query)  # more than rounding can change a product
         while not checked.all():
             new_low = [np.searchsorted(s, c - reach) for s, c in zip(self.sorted, centre, strict=True)]
             new_high = [np.searchsorted(s, c + reach, "right") for s, c in zip(self.sorted, centre, strict=True)]
@@ -81,7 +86,7 @@ class CollisionIndex:
             if len(rows) > count:
                 best = np.argpartition(-scores, count - 1)
                 # Ties with the last place stay until the final order is made.
-                best = np.flatnonzero(scores >= scores[best[count - 1]])
+                best = np.flatnonzero(scores >= scores[best[count - 1]] - slack)
                 rows, scores = rows[best], scores[best]
             furthest = math.inf
             if len(rows) >= count:
@@ -91,7 +96,9 @@ class CollisionIndex:
                     break
             # Windows as wide as the worst place found so far are wide enough.
             reach = furthest if furthest < math.inf else reach * WIDEN
-        return rows, scores
+        # Matrix products round by the shape of the matrix. These sums don't, so that
+        # equal vectors tie wherever they are stored.
+        return rows, (self.vectors[rows] * query).sum(axis=1)
 
 
 def usable(vector: Column) -> Column:
@@ -100,12 +107,27 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def nearest_vectors(vectors: DataFrame, is_query: Column, count: int = 20, block_rows: int = BLOCK_ROWS, query_rows: int = QUERY_ROWS) -> DataFrame:
+def _matrix(rows: pa.RecordBatch) -> np.ndarray:
+    return rows["embedding"].flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1).astype(float)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], bool, pa.RecordBatch]]:
+    """Slices of the batches that hold one kind of rows of one block: (size, block), whether they ask, and the slice."""
+    for batch in batches:
+        keys = np.column_stack([batch[c].to_numpy(zero_copy_only=False).astype(int) for c in ("size", "block", "asks")])
+        cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(batch)]
+        for start, end in zip(cuts, cuts[1:], strict=False):
+            if end > start:
+                size, block, asks = keys[start].tolist()
+                yield (size, block), bool(asks), batch.slice(start, end - start)
+
+
+def nearest_vectors(vectors: DataFrame, is_query: Column, count: int = 20, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The ``count`` largest inner products of every query with all other vectors.
 
     Returns query_id, rank (from 1), vec_id and score, ties ordered by vec_id.
-    The vectors and the queries are dealt into blocks of bounded size; one task
-    answers one block of queries from one block of vectors. Vectors that are
+    The vectors are dealt into blocks of about ``block_rows`` at most; one task
+    indexes a block and answers the queries batch by batch. Vectors that are
     null, zero or not finite take no part, and only vectors of equal length meet.
     A vec_id that comes more than once counts once, with its smallest vector.
     Other columns are not read.
@@ -114,32 +136,37 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, count: int = 20, block
         vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
         .groupBy("vec_id")
         .agg(F.min("embedding").alias("embedding"))
-        .select("vec_id", "embedding", F.size("embedding").alias("size"), is_query.alias("asks")),
+        .select("vec_id", "embedding", F.size("embedding").alias("size"), F.coalesce(is_query, F.lit(False)).alias("asks")),
         "vectors",
     )
-    total, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
-    blocks, query_blocks = max(1, math.ceil(total / block_rows)), max(1, math.ceil(asking / query_rows))
-    own, every = (lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(n)).cast("int")), lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    stored = rows.select("vec_id", "embedding", "size", own(blocks, 1).alias("block"), every(query_blocks).alias("part"))
-    asked = rows.where("asks").select("vec_id", "embedding", "size", every(blocks).alias("block"), own(query_blocks, 2).alias("part"))
-
-    def matrix(rows: pa.Table) -> np.ndarray:
-        values = rows["embedding"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        return values.reshape(len(rows), -1).astype(float)
-
-    def search(queries: pa.Table, block: pa.Table) -> pa.Table:
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        if len(queries) and len(block):
-            index, ids = CollisionIndex(matrix(block)), block["vec_id"].to_numpy()
-            row_of = {v: i for i, v in enumerate(ids.tolist())}
-            for query_id, vector in zip(queries["vec_id"].to_pylist(), matrix(queries), strict=True):
-                at, scores = index.nearest(vector, count, row_of.get(query_id, -1))
-                best = np.lexsort((ids[at], -scores))[:count]
-                found.append((np.full(len(best), query_id), ids[at][best], scores[best]))
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
-
-    keys = ["size", "block", "part"]
-    found = asked.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInArrow(search, FOUND)
+    total = rows.count()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    blocks = max(1, math.ceil(total / block_rows), min(cores, total // LEAST_ROWS))
+    own, every = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    stored = rows.select("vec_id", "embedding", "size", own.alias("block"), F.lit(False).alias("asks"))
+    asked = rows.where("asks").select("vec_id", "embedding", "size", every.alias("block"), "asks")
+    # Within a block, the vectors come before the queries.
+    dealt = stored.union(asked).repartitionById(blocks, F.col("block")).sortWithinPartitions("size", "block", "asks")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, held_key, index = [], None, None
+        for key, asks, part in _runs(batches):
+            if not asks:
+                if key != held_key:
+                    held, held_key, index = [], key, None
+                held.append((part["vec_id"].to_numpy(), _matrix(part)))
+            elif key == held_key:
+                if index is None:
+                    ids, index = np.concatenate([i for i, _ in held]), CollisionIndex(np.concatenate([m for _, m in held]))
+                    row_of, held = {v: i for i, v in enumerate(ids.tolist())}, []
+                found = []
+                for query_id, vector in zip(part["vec_id"].to_pylist(), _matrix(part), strict=True):
+                    at, scores = index.nearest(vector, count, row_of.get(query_id, -1))
+                    best = np.lexsort((ids[at], -scores))[:count]
+                    found.append((np.full(len(best), query_id), ids[at][best], scores[best]))
+                yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["query_id", "vec_id", "score"])
+
+    found = dealt.mapInArrow(search, FOUND)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 

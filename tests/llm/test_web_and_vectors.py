@@ -101,7 +101,7 @@ def test_nearest_vectors_match_brute_force(spark):
     odd = [(900, None), (901, [0.0] * 24), (902, [float("nan")] * 24), (903, [None] * 24), (904, [1.0, 2.0]), (5, points[5].tolist())]
     rows = [(i, p.tolist()) for i, p in enumerate(points)] + odd
     table = spark.createDataFrame([(i, p, "own") for i, p in rows], "vec_id long, embedding array<double>, score string")
-    found = vector_search.nearest_vectors(table, F.col("vec_id") % 20 == 0, 10, block_rows=300, query_rows=20).collect()
+    found = vector_search.nearest_vectors(table, F.col("vec_id") % 20 == 0, 10, block_rows=300).collect()
     right = 0
     for query in range(0, 900, 20):
         products = points @ points[query]
@@ -111,3 +111,13 @@ def test_nearest_vectors_match_brute_force(spark):
         right += len({r.vec_id for r in mine} & set(np.argsort(-products)[:10].tolist()))
     assert right >= 0.9 * 450 and {r.query_id for r in found} == set(range(0, 900, 20))
     assert vector_search.nearest_vectors(table.limit(0), F.col("vec_id") % 20 == 0).isEmpty()
+
+
+def test_equal_vectors_tie_wherever_they_are_stored(spark):
+    rng = np.random.default_rng(8)
+    same = rng.normal(size=64)
+    points = [same if i % 3 else rng.normal(size=64) for i in range(400)]
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    for block_rows in (400, 30):
+        found = vector_search.nearest_vectors(table, F.col("vec_id") == 1, 20, block_rows=block_rows).orderBy("rank").collect()
+        assert [r.vec_id for r in found] == [i for i in range(2, 400) if i % 3][:20] and len({r.score for r in found}) == 1
