@@ -15,42 +15,49 @@ from spamdex.sources.tables import PAGES, read_table
 
 # Site rules name a host, which includes its subdomains, and the start of a path.
 SITE_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
-# Unwanted kinds of sites: words that block an address wherever they stand in it,
-# and words that do so only in the host, since pages of other sites write about them.
-UNWANTED = {
-    "betting": (
-        "casino casinos sportsbook sportsbooks jackpots freespins",
-        "bet bets betting bookmaker bookmakers gambling gamble wager wagers poker roulette blackjack baccarat slots jackpot bingo lottery",
-    ),
-    "advertising and tracking": (
-        "adserver adservers adserv adservice adclick popunder popunders doubleclick",
-        "ad ads adv advert adverts advertising adsystem adnetwork adexchange banners popup popups popads clicktrack tracker trackers tracking "
-        "telemetry affiliates spam spammer spammers",
-    ),
-    "adult": (
-        "xxx porn porno pornos camgirls sexcam sexcams",
-        "adult adults sex sexy nude nudes nsfw erotic erotica escort escorts hentai milf fetish hookup hookups",
-    ),
-    "pharmacy": (
-        "buyviagra buycialis cheapmeds",
-        "pills viagra cialis levitra kamagra sildenafil tadalafil tramadol xanax valium ambien phentermine oxycontin steroids meds rx",
-    ),
-    "malware": (
-        "phishing malware warez keygen keygens",
-        "phish ransomware spyware adware keylogger keyloggers botnet botnets trojan rootkit cracks cracked nulled serialz stealer",
-    ),
-}
-# Pattern rules match anywhere in host and path, or with | in front in the host
-# only; * stands for any characters and ^ for a separator or the end. They judge
-# what no site rule does.
-PATTERN_RULES = (
-    *(("block", f"^{word}^") for anywhere, _ in UNWANTED.values() for word in anywhere.split()),
-    *(("block", f"|^{word}^") for _, in_host in UNWANTED.values() for word in in_host.split()),
-    ("allow", "^casino^*^museum^"), ("allow", "^adult^education^"), ("allow", "^adult^learning^"), ("allow", "^adult^literacy^"),
-    ("allow", "^sex^education^"), ("allow", "^gambling^help^"), ("allow", "^gambling^addiction^"), ("allow", "^gambling^commission^"),
+# Pattern rules judge what no site rule does. * stands for any characters, ^ for a
+# separator or the end, and ^*^ for one separator or more text between two. In front,
+# || ties a rule to a host or its subdomains and | to a word of the host. A rule that
+# starts with @@ is an exception, which no blocking rule overrides.
+BETTING = """
+|^casino^ |^casinos^ |^sportsbook^ |^sportsbooks^ |^bet^ |^bets^ |^betting^ |^bookmaker^ |^bookmakers^ |^gambling^ |^poker^ |^roulette^
+|^blackjack^ |^baccarat^ |^jackpot^ |^jackpots^ |^freespins^ |^free^*^spins^ |^online^*^slots^ |^slots^*^online^ |^bingo^*^bonus^ |^lottery^*^win^
+/casino/*bonus^ /free-spins/ /sportsbook/*signup^ /register/*^betting^bonus^
+@@^casino^*^museum^ @@^gambling^help^ @@^gambling^addiction^ @@^gambling^commission^ @@|^bet^*^hebrew^
+"""
+ADVERTISING = """
+|^ads^ |^ad^*^server^ |^ad^*^click^ |^ad^*^track^ |^ad^*^network^ |^ad^*^exchange^ |^adserver^ |^adservers^ |^adserv^ |^adservice^ |^adsystem^
+|^adnetwork^ |^doubleclick^ |^popads^ |^popunder^ |^popunders^ |^clicktrack^ |^click^*^tracker^ |^email^*^tracker^ |^tracking^*^pixel^ |^spam^
+|^link^*^farm^ |^affiliate^*^clicks^ /adserver/ ^adserver^ /adclick^ /popunder*.js^ /banners/*/click^ /ads/*.js^ /ads/*/banner*.gif^
+/track/*/pixel.gif^ /tracking/pixel^ /pagead/ /beacon/*/collect.gif^
+@@^anti^spam^ @@|^spam^*^filter^ @@|^spam^*^report^ @@|^ads^*^standards^
+"""
+ADULT = """
+|^xxx^ |^porn^ |^porno^ |^pornos^ |^camgirls^ |^sexcam^ |^sexcams^ |^nude^*^cams^ |^nudes^ |^nsfw^ |^erotica^ |^hentai^ |^milf^ |^sex^*^cams^
+|^sex^*^videos^ |^sex^*^dating^ |^adult^*^cams^ |^adult^*^videos^ |^adult^*^dating^ |^escort^*^service^ |^escorts^ |^hookup^ |^hookups^
+/porn/*/video^ /xxx/*/video^ /sexcams/
+@@^adult^education^ @@^adult^learning^ @@^adult^literacy^ @@^sex^education^ @@^porn^addiction^
+"""
+PHARMACY = """
+|^cheap^*^pills^ |^cheap^*^meds^ |^buy^*^pills^ |^buy^*^meds^ |^discount^*^pills^ |^discount^*^meds^ |^online^*^pills^ |^pills^*^online^
+|^meds^*^online^ |^buyviagra^ |^buycialis^ |^cheapmeds^ |^viagra^ |^cialis^ |^levitra^ |^kamagra^ ^buy^*^viagra^ ^buy^*^cialis^ ^buy^*^tramadol^
+^buy^*^xanax^ ^buy^*^oxycontin^ ^no^prescription^*^pills^ ^without^prescription^*^order^
+@@^viagra^*^study^ @@^cialis^*^study^
+"""
+MALWARE = """
+|^warez^ |^keygen^ |^keygens^ |^serialz^ |^spyware^ |^nulled^*^scripts^ |^cracked^*^software^ |^free^*^cracks^ /warez/ /keygen*.exe^ /crack*.exe^
+/keygens/*.zip^ /nulled/*.zip^ /wp-includes/*/signin.php^ /wp-content/*/verify-account^ ^account^suspended^*^login.php^ ^flash^player^*^update.exe^
+@@^anti^spyware^ @@^spyware^*^removal^
+"""
+# Sites that write about all of these.
+TRUSTED = "@@||wikipedia.org^ @@||wiktionary.org^ @@||debian.org^ @@||archive.org^ @@||gov^ @@||edu^"
+PATTERN_RULES = tuple(
+    ("allow", rule[2:]) if rule.startswith("@@") else ("block", rule)
+    for rule in " ".join((BETTING, ADVERTISING, ADULT, PHARMACY, MALWARE, TRUSTED)).split()
 )
 TOKEN = "[a-z0-9]+"
 EDGE = "(?:^|[^a-z0-9]|$)"
+GAP = "[^a-z0-9](?:.*[^a-z0-9])?"
 
 
 def host_of(url: Column) -> Column:
@@ -84,8 +91,10 @@ def rule_table(spark: SparkSession, site_rules=SITE_RULES, pattern_rules=PATTERN
         return spark.sql("SELECT '' AS rule, '' AS verdict, true AS site, '' AS pattern, array('') AS literals WHERE false")
     rule, slash = F.col("rule"), F.instr("rule", "/")
     site = F.concat(F.lit(r"(?s)^(?:[^/]*\.)?"), F.regexp_replace(rule, r"([^A-Za-z0-9])", r"\\$1"))
-    pattern = F.replace(F.replace(_quoted(rule), F.lit("*"), F.lit(".*")), F.lit("^"), F.lit(EDGE))
-    pattern = F.when(rule.startswith("|^"), F.replace(pattern, F.lit(rf"\|{EDGE}"), F.lit("^(?:[^/]*[^a-z0-9/])?"))).otherwise(pattern)
+    body = F.replace(F.replace(_quoted(F.ltrim(rule, F.lit("|"))), F.lit("*"), F.lit(".*")), F.lit("^.*^"), F.lit("\n"))
+    body = F.replace(F.replace(body, F.lit("^"), F.lit(EDGE)), F.lit("\n"), F.lit(GAP))
+    in_host = F.concat(F.lit("^(?:[^/]*[^a-z0-9/])?"), F.substr(body, F.lit(len(EDGE) + 1)))
+    pattern = F.when(rule.startswith("||"), F.concat(F.lit(r"^(?:[^/]*\.)?"), body)).when(rule.startswith("|^"), in_host).otherwise(body)
     # A token is whole if the characters next to it are neither * nor missing; a site rule's host may start the text.
     whole = F.regexp_extract_all(
         F.when(F.col("site"), F.concat(F.lit("/"), rule)).otherwise(rule), F.lit(rf"(?<=[^a-z0-9*])({TOKEN})(?=[^a-z0-9*])"), F.lit(1)
@@ -101,8 +110,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per page: page_id, host, path, rule and verdict.
 
     The longest fitting site rule decides and is named. Without one, the verdict
-    is that of the longest fitting pattern rule, and ``allow`` if none fits; rule
-    is then null. Allow wins between rules of one length. Null URLs and those
+    is ``block`` if a blocking pattern rule fits and no exception does, else
+    ``allow``; rule is then null. Allow wins between equal site rules. Null URLs and those
     without ``://`` have an empty host and path. Repeated rows stay repeated.
     Other columns of ``pages`` are not read.
     """
@@ -122,7 +131,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
         F.coalesce("rarest.token", F.lit("")).alias("token"), "rule", "verdict", "site", "pattern"
     )
 
-    rank = F.struct("site", F.length("rule").alias("size"), (F.col("verdict") == "allow").alias("lenient"), "rule", "verdict")
+    rank = F.struct("site", F.when(F.col("site"), F.length("rule")).alias("size"), (F.col("verdict") == "allow").alias("lenient"), "rule", "verdict")
     fitting = held.join(index, "token").where(F.expr("place RLIKE pattern"))
     judged = fitting.groupBy("place").agg(F.max(rank).alias("best"))
     found = parts.withColumn("place", F.concat("host", "path")).join(judged, "place", "left")

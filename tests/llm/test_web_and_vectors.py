@@ -49,6 +49,56 @@ def test_unwanted_kinds_of_sites_are_blocked(spark):
     assert [rows[i] for i in range(len(rows))] == ["block"] * len(unwanted) + ["allow"] * len(wanted)
 
 
+def fits(rule, place):
+    """Whether a pattern rule fits, by trying every way to read its marks."""
+    host_end = len(place.split("/")[0])
+    text = rule.lstrip("|")
+
+    def rest_fits(text, at):
+        if not text:
+            return True
+        if text.startswith("^*^"):
+            ends = [i for i in range(at, len(place)) if not (place[i].isascii() and place[i].isalnum())]
+            return bool(ends) and ends[0] == at and any(rest_fits(text[3:], e + 1) for e in ends)
+        if text[0] == "*":
+            return any(rest_fits(text[1:], i) for i in range(at, len(place) + 1))
+        if text[0] == "^":
+            here = at < len(place) and not (place[at].isascii() and place[at].isalnum())
+            return here and rest_fits(text[1:], at + 1) or at in (0, len(place)) and rest_fits(text[1:], at)
+        return place[at : at + 1] == text[0] and rest_fits(text[1:], at + 1)
+
+    if rule.startswith("||"):
+        return any(rest_fits(text, i) for i in range(host_end + 1) if i == 0 or place[i - 1] == ".")
+    if rule.startswith("|"):
+        return any(rest_fits(text[1:], i) for i in range(host_end + 1) if i == 0 or not place[i - 1].isalnum())
+    return any(rest_fits(text, i) for i in range(len(place) + 1))
+
+
+def test_pattern_rules_match_trying_every_rule(spark):
+    rng = np.random.default_rng(3)
+    rules = url_filter.PATTERN_RULES
+    words = sorted({w for _, r in rules for w in re.findall("[a-z]+", r)})
+    urls = []
+    for _, rule in rules:  # addresses made up from each rule's own words and others
+        own = re.findall(r"[a-z0-9]+|[^a-z0-9]+", rule.lstrip("|"))
+        near = "".join(t if t.isalnum() else rng.choice(["-", "/", ".", "x", "-a-", "/b/"]) if set(t) & set("^*") else t for t in own)
+        urls += [near.strip("/"), f"www.a.de/{near.strip('/')}", f"{rng.choice(words)}-{near.strip('/')}.de/{rng.choice(words)}"]
+    pages = spark.createDataFrame([(i, f"http://{u}") for i, u in enumerate(urls)], "page_id long, url string")
+    found = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, url_filter.rule_table(spark, ())).collect()}
+    for i, url in enumerate(urls):
+        verdicts = {verdict for verdict, rule in rules if fits(rule, url)}
+        assert found[i] == ("block" if verdicts == {"block"} else "allow"), url
+    assert 100 < sum(v == "block" for v in found.values()) < len(urls) - 50
+
+
+def test_sites_that_write_about_unwanted_things_are_allowed(spark):
+    urls = ["https://en.wikipedia.org/wiki/Malware", "https://tracker.debian.org/pkg/spyware", "https://news.de/online-casino-law", "http://anti-spam.de/",
+            "https://en.wikipedia.org", "http://notwikipedia.org/keygen1.exe", "http://a.de/get/keygen-2.exe?x", "http://a.de/ads/1/x.js"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, url_filter.rule_table(spark, ())).collect()}
+    assert [rows[i] for i in range(len(urls))] == ["allow"] * 5 + ["block"] * 3
+
+
 def test_url_verdicts_use_no_python(spark, small_dir):
     plan = url_filter.page_url_verdicts(spark, small_dir)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
