@@ -1,7 +1,8 @@
 """Find licences in texts by their sentences.
 
 A text's sentences are normalised and looked up among known licence sentences.
-The identifiers found, in their order, are then matched against ordered rules.
+Sentences of free wording are known by a phrase in them that names a licence. The
+identifiers found, in their order, are then matched against ordered rules.
 """
 
 from __future__ import annotations
@@ -13,37 +14,74 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spamdex.llm.licence_texts import RULES, SENTENCES
+from spamdex.llm.licence_texts import COMMONS, COMMONS_VERSIONS, GRANTS, LINKS, NAME_RULES, NAMES, RULES, SENTENCES, SPDX
 from spamdex.sources.tables import DOCUMENTS, read_table
 
 # Every known sentence holds one of these, so other texts need no closer look.
-HINT = re.compile(r"licen[sc]ed?\b|permission|copyright|redistribut|rights\W+reserved|public\W+domain|as\W+is\b", re.I)
+HINT = re.compile(
+    r"(?<![^\W_])(?:licen[sc]ed?\b|permission|copyright|redistribut|rights\W+reserved|public\W+domain|as\W+is\b"
+    r"|(?:released|distributed|available|published)\W+under\b|covered\W+by\b|subject\W+to\b)",
+    re.I,
+)
 # After the end mark of a sentence or part of one, and after each line.
 CUT = re.compile(r"(?<=[.:;!?])\s+|\n")
 FOUND = "array<struct<licence: string, sentences: array<string>, start: int>>"
 
 
 def normalised(sentence: str) -> str:
-    """Letters and digits in lower case, all else one space."""
-    return " ".join(re.findall(r"[^\W_]+", sentence.lower()))
+    """Letters and digits in lower case, all else one space; "licence" is spelt with an s."""
+    return " ".join(re.findall(r"[^\W_]+", sentence.lower())).replace("licence", "license")
 
 
 def _entries(text: str) -> list[tuple[str, str]]:
-    return [(name, rest) for name, _, rest in (line.partition(": ") for line in text.strip().splitlines())]
+    return [(name, rest) for name, _, rest in (line.partition(": ") for line in text.splitlines() if line)]
 
 
 KNOWN = {normalised(text): name for name, text in _entries(SENTENCES)}
-LICENCE_RULES = [(licence, names.split()) for licence, names in _entries(RULES)]
+LICENCE_RULES = [(licence, names.split()) for licence, names in _entries(RULES + NAME_RULES)]
+
+
+def _phrases() -> dict[str, str]:
+    """Normalised phrases that name a licence, and their identifiers; adds the rules of those that have none yet."""
+    names = [(normalised(name), key) for key, name in _entries(NAMES)]
+    for kind, long in _entries(COMMONS):
+        for version in COMMONS_VERSIONS:
+            key = f"cc-{kind.lower()}-{version.removesuffix('.0')}"
+            names += [(normalised(f"{form} {version}"), key) for form in (f"CC {kind}", f"Creative Commons {long}")]
+            LICENCE_RULES.append((f"CC-{kind}-{version}", [key]))
+    found = {" ".join(f"{grant} {link} {name}".split()): key for grant in GRANTS for link in LINKS for name, key in names}
+    for name in SPDX.split():
+        found[normalised(f"SPDX-License-Identifier: {name}")] = f"spdx-{name}"
+        LICENCE_RULES.append((name, [f"spdx-{name}"]))
+    return found
+
+
+PHRASES = _phrases()
+PHRASE_STARTS = {p.split()[0] for p in PHRASES}
+MOST_PHRASE_WORDS = max(len(p.split()) for p in PHRASES)
 MOST_WORDS = max(len(s.split()) for s in KNOWN)
 FIRST_WORDS = {s.split()[0] for s in KNOWN}
 
 
+def phrases_in(words: list[str], starts: int) -> list[str]:
+    """Identifiers of the phrases that begin in the first ``starts`` words, the longest at each place."""
+    found, at = [], 0
+    while at < starts:
+        sizes = range(min(MOST_PHRASE_WORDS, len(words) - at), 1, -1) if words[at] in PHRASE_STARTS else ()
+        size = next((n for n in sizes if " ".join(words[at : at + n]) in PHRASES), 0)
+        if size:
+            found.append(PHRASES[" ".join(words[at : at + size])])
+        at += size or 1
+    return found
+
+
 def known_sentences(text: str) -> list[tuple[int, str]]:
     """(start, identifier) of the known licence sentences, in order.
 
     A known sentence may hold end marks itself, be broken over lines or stand
     beside lines that lack an end mark. So the text is cut at all of these, and
-    runs of pieces near hints are looked up, longest first.
+    runs of pieces near hints are looked up, longest first. Pieces that are in no
+    known sentence are searched for phrases, which may end in the piece after.
     """
     bounds = [0, *(m.end() for m in CUT.finditer(text)), len(text)]
     words: dict[int, list[str]] = {}
@@ -56,6 +94,8 @@ def known_sentences(text: str) -> list[tuple[int, str]]:
     found, done = [], 0
     for hint in HINT.finditer(text):
         at = bisect_right(bounds, hint.start()) - 1
+        if at < done:
+            continue
         first, size = at, 0
         while first > done and (size := size + len(words_of(first - 1))) < MOST_WORDS:
             first -= 1
@@ -71,6 +111,10 @@ def known_sentences(text: str) -> list[tuple[int, str]]:
             if best:
                 found.append((bounds[start], kind))
                 done = best
+        for piece in range(max(at - 1, done), at + 1):
+            after = words_of(piece + 1) if piece + 2 < len(bounds) else []
+            own = words_of(piece)
+            found += [(bounds[piece], name) for name in phrases_in(own + after[:MOST_PHRASE_WORDS], len(own))]
         done = max(done, at + 1)
     return found
 
