@@ -36,7 +36,7 @@ def index_scan_batch(spark: SparkSession, path: str, batch: str, rows: DataFrame
         return False
     current = current_versions(rows, ("text", *VERSION_COLUMNS), with_row_count=False)
     name = F.lit(batch).alias("batch")
-    write_part(term_counts(current.where(F.col("text").isNotNull())).select("uri", "word", "count", name), f"{path}/postings", batch)
+    write_part(term_counts(current.where(F.col("text").isNotNull()), distinct_docs=True).select("uri", "word", "count", name), f"{path}/postings", batch)
     write_part(current.select("uri", *VERSION_COLUMNS, name), f"{path}/versions", batch)
     return True
 
@@ -107,7 +107,7 @@ def _daily_changes(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame
     changed = known.where((F.col("earlier").isNull() | (F.col("version") > F.col("earlier"))) & (F.col("stored").isNull() | newer)).select(
         "uri", "day", "version.text", F.row_number().over(in_order).alias("n"), F.lead("day").over(in_order).alias("until")
     )
-    fresh = term_counts(changed.where(F.col("text").isNotNull()), keys=("n", "day", "until"))
+    fresh = term_counts(changed.where(F.col("text").isNotNull()), keys=("n", "day", "until"), distinct_docs=True)
     firsts = changed.where("n = 1").select("uri", F.lit(0).alias("n"), F.lit(None).cast("date").alias("day"), F.col("day").alias("until"))
     versions = fresh.unionByName(postings.join(firsts, "uri").select(fresh.columns))
     same = Window.partitionBy("uri", "word", "count").orderBy("n")

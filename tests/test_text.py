@@ -82,3 +82,15 @@ def test_index_text_round_trip_keeps_order_and_counts(spark, texts, scratch_dir)
     assert {(r["word"], r["doc"], r["count"]) for r in parse_index_lines(lines).collect()} == expected
     with pytest.raises(Exception):
         write_index_text(index_lines(postings), path)
+
+
+def test_words_are_counted_inside_each_row(spark):
+    docs = spark.createDataFrame([("a", "x y x  x"), ("b", ""), ("c", " "), ("d", None), ("e", "y\nx")], "uri string, text string")
+    counts = term_counts(docs, distinct_docs=True)
+    want = [("a", "", 1), ("a", "x", 3), ("a", "y", 1), ("b", "", 1), ("e", "x", 1), ("e", "y", 1)]
+    assert sorted(tuple(r) for r in counts.collect()) == want
+    # No table of all counts is kept in memory or moved.
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Exchange" not in plan
+    twice = term_counts(docs.union(docs))
+    assert sorted(tuple(r) for r in twice.collect()) == [(uri, word, 2 * n) for uri, word, n in want]
