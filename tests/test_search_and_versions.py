@@ -13,6 +13,7 @@ import pytest
 from reference_impl import index_words, java_bucket, java_split, naive_bayes
 
 from spamdex.operators.bayes import NaiveBayesModel
+from spamdex.operators.index import sharded_index
 from spamdex.plans import model_versions, search
 from spamdex.plans.corpus import mail_documents
 from spamdex.plans.detection import classify_folder
@@ -70,6 +71,19 @@ def test_search_by_subject(spark, odd_dir, counts):
     assert set(got) == want
 
 
+def test_blocks_of_documents_are_searched_apart_and_merged(spark):
+    texts = {f"d{i:02d}": Counter(a=1 + i % 3, b=i % 2, c=int(i == 7)) for i in range(20)}
+    rows = [(uri, word, n) for uri, words in texts.items() for word, n in words.items() if n]
+    index = sharded_index(spark.createDataFrame(rows, "uri string, word string, count bigint"), shard_docs=4)
+    asked = [["a"], ["a", "b"], ["b", "c"], ["a", "missing"]]
+    found = search.search_index(index, spark.createDataFrame([(q,) for q in asked], "words array<string>"), k=3, block_docs=6, part_queries=2)
+    want = set()
+    for words in asked:
+        held = sorted((-sum(n[w] for w in words), uri) for uri, n in texts.items() if all(n[w] for w in words))
+        want |= {(" ".join(words), i + 1, uri, -score, len(held)) for i, (score, uri) in enumerate(held[:3])}
+    assert sorted(tuple(r) for r in found.collect()) == sorted(want)
+
+
 def test_postings_of_one_mailbox_are_read_alone(spark, odd_dir, scans, scratch_dir):
     want = defaultdict(Counter)
     for uri, row in latest(scans).items():
