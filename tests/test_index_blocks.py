@@ -2,7 +2,7 @@
 
 import pytest
 
-from spamdex.operators.index import decoded_blocks, delta_blocks, numbered, term_counts
+from spamdex.operators.index import decoded_blocks, delta_blocks, numbered, sharded_index, term_counts
 from spamdex.plans.corpus import mail_documents
 from spamdex.plans.indexing import delta_coded_index
 
@@ -30,3 +30,10 @@ def test_only_the_last_block_of_a_word_is_short(spark, range_docs):
     assert rows["all", 3] == ([30] + [1] * 9, [1, 2] * 5)
     assert rows["third", 1] == ([30] + [3] * 9, [1] * 10) and rows["third", 3] == ([90, 3, 3, 3], [1] * 4)
     assert len(rows) == 10 + 4
+
+
+def test_few_words_are_sent_to_the_postings_that_stay_in_place(spark):
+    docs = spark.createDataFrame([(f"{i:03d}", "all" + " third" * (i % 3 == 0)) for i in range(30)], "uri string, text string")
+    index = sharded_index(term_counts(docs, distinct_docs=True), shard_docs=10)
+    assert "BroadcastHashJoin" in index._jdf.queryExecution().sparkPlan().toString()
+    assert {(r.word, r.n_docs) for r in index.collect()} == {("all", 30), ("third", 10)}
