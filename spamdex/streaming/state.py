@@ -39,7 +39,7 @@ def first_per_key(stream: DataFrame, key: str, order: str, tie_break: Sequence[s
         rows = pd.concat(list(batches), ignore_index=True)
         if rows.empty:
             return
-        first = rows.sort_values(sort_cols, ascending=ascending, na_position="last", kind="mergesort").head(1)
+        first = rows if len(rows) == 1 else rows.sort_values(sort_cols, ascending=ascending, na_position="last", kind="mergesort").head(1)
         state.update((True,))
         yield first
 
@@ -63,7 +63,7 @@ def latest_per_key(stream: DataFrame, key: str, order: Sequence[str]) -> DataFra
         rows = pd.concat(list(batches), ignore_index=True)
         if rows.empty:
             return
-        best = rows.sort_values(order, ascending=False, kind="mergesort").head(1)
+        best = rows if len(rows) == 1 else rows.sort_values(order, ascending=False, kind="mergesort").head(1)
         candidate = tuple(int(best.iloc[0][c]) for c in order)
         if state.exists and candidate <= tuple(int(v) for v in state.get):
             return
