@@ -8,10 +8,9 @@ raw counts with no weighting or normalization. Two hash schemes exist:
   computed by ``pyspark.ml.feature.HashingTF``.
 
 Features are kept sparse per document, ``pairs = array<struct<bucket, tf>>``
-sorted by bucket, which is what training and scoring consume. For the Java
-scheme the counts come from exploding bucket ids and grouping by
-(document, bucket): with documents hash-partitioned by id this reuses the
-partitioning and needs no exchange.
+sorted by bucket, which is what training and scoring consume. Tokens are
+counted inside each document's row; only documents that may come in several rows
+are grouped afterwards.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from spamdex.functions.hashing import java_bucket
+from spamdex.functions.hashing import java_bucket_counts, java_token_hashes
 from spamdex.functions.tokens import classifier_tokens
 from spamdex.sources.storage import new_output_path
 
@@ -34,7 +33,7 @@ PAIR_TYPE = "array<struct<bucket:int,tf:double>>"
 
 def token_buckets(text: Column, num_features: int = NUM_FEATURES) -> Column:
     """``array<int>``: the Java bucket of each classifier token of ``text``."""
-    return F.transform(classifier_tokens(text), lambda t: java_bucket(t, num_features))
+    return F.transform(java_token_hashes(text), lambda h: F.pmod(h, F.lit(num_features)))
 
 
 def bucket_pairs(
@@ -44,23 +43,25 @@ def bucket_pairs(
     keys: Sequence[str] = (),
     num_features: int = NUM_FEATURES,
     scheme: str = "java",
+    distinct_docs: bool = False,
 ) -> DataFrame:
     """``id``, ``keys``..., ``pairs`` (sparse counts) and ``n_tokens``.
 
-    Every document keeps a row, also one without tokens (empty ``pairs``).
+    Every document keeps a row, also one without tokens (empty ``pairs``). With
+    ``distinct_docs`` the caller vouches that no two rows share ``id`` and ``keys``;
+    else the Java counts of such rows are added up.
     """
     if scheme == "murmur3":
         return _murmur3_pairs(docs, id_col, text_col, keys, num_features)
     if scheme != "java":
         raise ValueError(f"unknown hash scheme {scheme!r}")
-    exploded = docs.select(
-        id_col, *keys, F.explode_outer(token_buckets(F.col(text_col), num_features)).alias("bucket")
-    )
-    counts = exploded.groupBy(id_col, *keys, "bucket").agg(F.count("bucket").alias("tf"))
-    pair = F.when(F.col("bucket").isNotNull(), F.struct(F.col("bucket"), F.col("tf").cast("double").alias("tf")))
-    return counts.groupBy(id_col, *keys).agg(
-        F.array_sort(F.collect_list(pair)).alias("pairs"), F.sum("tf").alias("n_tokens")
-    )
+    counted = docs.select(id_col, *keys, java_bucket_counts(F.col(text_col), num_features).alias("pairs"))
+    if not distinct_docs:
+        counts = counted.select(id_col, *keys, F.inline_outer("pairs")).groupBy(id_col, *keys, "bucket").agg(F.sum("tf").alias("tf"))
+        pair = F.when(F.col("bucket").isNotNull(), F.struct("bucket", "tf"))
+        counted = counts.groupBy(id_col, *keys).agg(F.array_sort(F.collect_list(pair)).alias("pairs"))
+    n_tokens = F.aggregate("pairs", F.lit(0).cast("bigint"), lambda n, p: n + p["tf"].cast("bigint"))
+    return counted.withColumn("n_tokens", n_tokens)
 
 
 def with_murmur3_pairs(docs: DataFrame, text_col: str, num_features: int = NUM_FEATURES, out_col: str = "_pairs") -> DataFrame:

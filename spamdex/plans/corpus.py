@@ -52,7 +52,7 @@ def labelled_features(
     docs = mail_documents(spark, root, ("text", *keys)).select(
         "uri", "text", *keys, path_label(F.col("uri")).alias("label"), holdout_side(F.col("uri")).alias("split")
     )
-    return bucket_pairs(docs, "uri", "text", keys=("label", "split", *keys), num_features=num_features, scheme=scheme)
+    return bucket_pairs(docs, "uri", "text", keys=("label", "split", *keys), num_features=num_features, scheme=scheme, distinct_docs=True)
 
 
 def feature_table(spark: SparkSession, root: str, name: str | None = None, buckets: int | None = None, num_features: int = NUM_FEATURES, scheme: str = "java") -> DataFrame:

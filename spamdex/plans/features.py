@@ -13,7 +13,7 @@ from spamdex.plans.corpus import labelled_features, mail_documents
 
 def hashed_tf(spark: SparkSession, root: str, num_features: int = NUM_FEATURES) -> DataFrame:
     """uri, bucket, tf: classifier-token counts per Java-hash bucket of every current mail."""
-    pairs = bucket_pairs(mail_documents(spark, root), num_features=num_features)
+    pairs = bucket_pairs(mail_documents(spark, root), num_features=num_features, distinct_docs=True)
     return sparse_rows(pairs).select("uri", "bucket", "tf")
 
 

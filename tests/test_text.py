@@ -8,8 +8,9 @@ import pytest
 from reference_impl import index_words, java_hash, java_split
 from pyspark.sql import functions as F
 
-from spamdex.functions.hashing import java_bucket, java_string_hash
+from spamdex.functions.hashing import java_bucket, java_string_hash, java_token_hashes
 from spamdex.functions.tokens import classifier_tokens, index_tokens
+from spamdex.operators.features import bucket_pairs
 from spamdex.operators.index import index_lines, inverted_index, term_counts
 from spamdex.sources.index_text import parse_index_lines, read_index_lines, write_index_text
 
@@ -54,6 +55,27 @@ def test_java_string_hash_matches_string_hashcode(spark):
         assert got[w] == (java_hash(w), java_hash(w) % 200), repr(w)
 
 
+def test_whole_texts_are_hashed_token_by_token(spark, texts):
+    want = {i: [java_hash(w) for w in java_split(t)] for i, t in enumerate(ODD_TEXTS)} | {99: None}
+    assert {r["id"]: r["h"] for r in texts.select("id", java_token_hashes(F.col("text")).alias("h")).collect()} == want
+    # A text longer than the portion that is hashed at once.
+    long = " ".join(["free money \U0001F600"] * 100_000)
+    hashes = spark.createDataFrame([(long,), ("x",)], "text string").coalesce(1).select(java_token_hashes(F.col("text")).alias("h")).collect()
+    assert [r["h"] for r in hashes] == [[java_hash(w) for w in ("free", "money", "\U0001F600")] * 100_000, [java_hash("x")]]
+
+
+def test_buckets_are_counted_inside_each_row(texts):
+    pairs = bucket_pairs(texts, "id", distinct_docs=True)
+    want = {i: Counter(java_hash(w) % 200 for w in java_split(t)) for i, t in enumerate(ODD_TEXTS)} | {99: Counter()}
+    got = {r["id"]: ([tuple(p) for p in r["pairs"]], r["n_tokens"]) for r in pairs.collect()}
+    assert got == {i: (sorted(c.items()), sum(c.values())) for i, c in want.items()}
+    # No table of all documents' buckets is kept in memory or moved.
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Exchange" not in plan
+    twice = {r["id"]: r["n_tokens"] for r in bucket_pairs(texts.union(texts), "id").collect()}
+    assert twice == {i: 2 * sum(c.values()) for i, c in want.items()}
+
+
 def test_term_counts_and_index_equal_brute_force(texts):
     docs = texts.where(F.col("text").isNotNull()).withColumnRenamed("id", "uri")
     got = {(r["uri"], r["word"]): r["count"] for r in term_counts(docs).collect()}
