@@ -10,8 +10,8 @@ A ``hash_scheme`` column tells how a model's tokens were hashed; models without
 one use the Java hash.
 
 Every message is scored with every usable model, which is what the result
-holds. The messages are read once and hashed once a scheme (for MurmurHash3, once
-a feature width); the models stay rows of a table, so their number has no limit.
+holds. The messages are read once and hashed once a scheme and feature width; the
+models stay rows of a table, which is sent to the messages.
 """
 
 from __future__ import annotations
@@ -19,9 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spamdex.functions.hashing import java_string_hash
-from spamdex.functions.tokens import classifier_tokens
-from spamdex.operators.features import with_murmur3_pairs
+from spamdex.functions.hashing import java_bucket_counts
+from spamdex.operators.features import PAIR_TYPE, with_murmur3_pairs
 
 LOGISTIC_SUFFIX = "LogisticRegressionModel"
 NAIVE_BAYES_SUFFIX = "NaiveBayesModel"
@@ -80,25 +79,31 @@ def _dot(counts: Column, weights: Column) -> Column:
 def score_with_models(messages: DataFrame, models: DataFrame, id_col: str = "msg_id", text_col: str = "text") -> DataFrame:
     """One row per (model, message): ``model_id``, id, ``prediction``, ``verdict``.
 
-    Each token's Java hash is taken once, and every model takes it modulo its own
-    feature width.
+    Each message's tokens are counted once for every hash scheme and feature width
+    among the models, before the messages meet the models.
     """
     if "hash_scheme" not in models.columns:
         models = models.withColumn("hash_scheme", F.lit("java"))
-    hashed = messages.select(id_col, text_col, F.transform(classifier_tokens(F.col(text_col)), lambda t: java_string_hash(t)).alias("_h"))
-    width = F.col("num_features")
-    counts = F.transform("_h", lambda h: F.struct(F.pmod(h, width.cast("int")).alias("bucket"), F.lit(1.0).alias("tf")))
-    murmur3 = F.col("hash_scheme") == "murmur3"
-    for row in models.where(murmur3).select(width).distinct().collect():
-        hashed = with_murmur3_pairs(hashed, text_col, row[0], f"_m{row[0]}").drop("_tokens")
-        counts = F.when(murmur3 & (width == row[0]), F.col(f"_m{row[0]}")).otherwise(counts)
+    models = models.withColumn("hash_scheme", F.coalesce("hash_scheme", F.lit("java")))
+    hashed, counts = messages.select(id_col, text_col), F.lit(None).cast(PAIR_TYPE)
+    for scheme, width in models.select("hash_scheme", "num_features").distinct().collect():
+        name = f"_{scheme}{width}"
+        if scheme == "murmur3":
+            hashed = with_murmur3_pairs(hashed, text_col, width, name).drop("_tokens")
+        else:
+            hashed = hashed.withColumn(name, F.when(F.col(text_col).isNotNull(), java_bucket_counts(F.col(text_col), width)))
+        counts = F.when((F.col("hash_scheme") == scheme) & (F.col("num_features") == width), F.col(name)).otherwise(counts)
+    # The models go to the messages; otherwise each part of the models would read and hash all messages anew.
     pairs = hashed.drop(text_col).crossJoin(
-        models.select("model_id", "model_class", "num_features", "hash_scheme", "logistic", "bayes")
+        F.broadcast(models.select("model_id", "model_class", "num_features", "hash_scheme", "logistic", "bayes"))
     ).withColumn("_b", counts)
+    # Sums over weights that a model doesn't have are left out.
+    margin = F.coalesce("logistic.intercept", F.lit(0.0)) + _dot(F.col("_b"), F.col("logistic.weights"))
+    sums = [F.get("bayes.pi", F.lit(i)) + _dot(F.col("_b"), F.get("bayes.theta", F.lit(i))) for i in (0, 1)]
     scored = pairs.select(
         "model_id", id_col, "model_class", "logistic.threshold", "bayes.labels",
-        (F.coalesce("logistic.intercept", F.lit(0.0)) + _dot(F.col("_b"), F.col("logistic.weights"))).alias("margin"),
-        *[(F.get("bayes.pi", F.lit(i)) + _dot(F.col("_b"), F.get("bayes.theta", F.lit(i)))).alias(f"s{i}") for i in (0, 1)],
+        F.when(F.col("logistic").isNotNull(), margin).alias("margin"),
+        *[F.when(F.col("bayes").isNotNull(), s).alias(f"s{i}") for i, s in enumerate(sums)],
     )
     score = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))
     logistic = F.when(F.col("threshold").isNull(), score).when(score > F.col("threshold"), 1.0).otherwise(0.0)

@@ -85,6 +85,14 @@ def test_any_number_of_stored_models_is_scored(spark):
     assert {r.prediction for r in rows if r.model_id == 99} == {1.0}
 
 
+def test_messages_are_read_once_for_all_stored_models(spark):
+    model = (1, "x.LogisticRegressionModel", 1, 2, ([1.0], 0.0, 0.5), None)
+    kinds = "model_id long, model_class string, num_features long, num_classes long, logistic struct<weights: array<double>, intercept: double, threshold: double>, bayes struct<labels: array<double>, pi: array<double>, theta: array<array<double>>, model_type: string>"
+    scored = score_with_models(spark.createDataFrame([(1, "one")], "msg_id long, text string"), spark.createDataFrame([model], kinds))
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" in plan
+
+
 def scans(spark, rows):
     rows = [(u, c, "m", t, 1, START + timedelta(days=d), START + timedelta(days=d), d) for u, c, t, d in rows]
     return spark.createDataFrame(rows, SCANS)
