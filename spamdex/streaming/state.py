@@ -4,48 +4,42 @@
 seen (by an order column), exactly once across micro-batches and
 restarts: the state store remembers which keys were emitted, and the
 state commits with the batch, so a replayed batch neither loses nor
-repeats a row. Rows of one key arriving in the same batch are compared,
-so batch boundaries do not matter.
+repeats a row. Rows of one key arriving in the same batch are compared
+first, all keys of a partition at once, so batch boundaries do not matter.
 
 ``latest_per_key`` keeps, for every key, the greatest version seen so far
 (by a tuple of order columns) and emits a key's row whenever a new
 version beats the stored one; older or repeated versions emit nothing.
 
 Both keep state per key in Spark's state store, partitioned by key across
-the cluster; the per-group Python function sees one key's rows of one
-batch.
+the cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 
 def first_per_key(stream: DataFrame, key: str, order: str, tie_break: Sequence[str] = ()) -> DataFrame:
     """Earliest row of each ``key`` by ``order`` (ties: greatest ``tie_break``), emitted once."""
-    schema = stream.schema
-    sort_cols = [order, *tie_break]
-    ascending = [True] + [False] * len(tie_break)
+    in_order = [(key, "ascending"), (order, "ascending"), *((c, "descending") for c in tie_break)]
 
-    def emit_first(keys, batches, state):
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if rows.empty:
-            return
-        first = rows if len(rows) == 1 else rows.sort_values(sort_cols, ascending=ascending, na_position="last", kind="mergesort").head(1)
-        state.update((True,))
-        yield first
+    def earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        if held:
+            rows = pa.Table.from_batches(held).sort_by(in_order)
+            codes = pc.dictionary_encode(rows[key].combine_chunks(), null_encoding="encode").indices.to_numpy()
+            yield from rows.take(np.unique(codes, return_index=True)[1]).to_batches()
 
-    return stream.groupBy(key).applyInPandasWithState(
-        emit_first, schema, "emitted boolean", "append", GroupStateTimeout.NoTimeout
-    )
+    # One row of each key is left of a batch, so it doesn't matter which one Spark would keep.
+    return stream.repartition(key).mapInArrow(earliest, stream.schema).dropDuplicates([key])
 
 
 def latest_per_key(stream: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

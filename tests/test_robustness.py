@@ -24,6 +24,7 @@ from spamdex.streaming.jobs import (
     read_hourly_counts,
     read_postings,
 )
+from spamdex.streaming.state import first_per_key
 
 NOW = {"availableNow": True}
 START = datetime(2026, 3, 1)
@@ -161,3 +162,17 @@ def test_threshold_sweep_counts_the_holdout(spark, small_dir):
         said = [(spam, margin > r.threshold) for spam, margin in mails]
         assert (r.tp, r.fp, r.fn, r.tn) == tuple(said.count(x) for x in ((True, True), (False, True), (True, False), (False, False)))
         assert r.precision == (r.tp / (r.tp + r.fp) if r.tp + r.fp else None)
+
+
+def test_first_rows_of_keys_are_kept_without_a_call_per_key(spark, scratch_dir):
+    source, target = f"{scratch_dir}/source", f"{scratch_dir}/target"
+    batches = [[(1, 5, "later"), (1, 3, "first"), (None, 2, "no key"), (2, 9, "only")], [(1, 1, "too late"), (None, 1, "again"), (3, 4, "new")]]
+    for rows in batches:
+        spark.createDataFrame(rows, "id long, at long, text string").write.mode("append").parquet(source)
+        stream = spark.readStream.schema("id long, at long, text string").parquet(source)
+        writer = first_per_key(stream, "id", "at").writeStream.option("checkpointLocation", f"{scratch_dir}/checkpoint")
+        query = writer.trigger(availableNow=True).start(target, format="parquet")
+        query.awaitTermination()
+        assert [s["operatorName"] for s in query.lastProgress["stateOperators"]] == ["dedupe"]
+    assert {(r.id, r.text) for r in spark.read.parquet(target).collect()} == {(1, "first"), (None, "no key"), (2, "only"), (3, "new")}
+    assert spark.read.parquet(target).count() == 4
