@@ -124,7 +124,8 @@ def delta_coded_index(spark: SparkSession, root: str, out_path: str | None = Non
     """
     path = out_path or new_output_path(spark, "delta_coded_index")
     numbered(mail_document_keys(spark, root)).write.mode("errorifexists").parquet(f"{path}/documents")
-    blocks = delta_blocks(mail_postings(spark, root), spark.read.parquet(f"{path}/documents"))
+    docs = mail_documents(spark, root).join(spark.read.parquet(f"{path}/documents"), "uri").select("doc", "text")
+    blocks = delta_blocks(term_counts(docs, "doc", distinct_docs=True))
     blocks.write.mode("errorifexists").parquet(f"{path}/blocks")
     return spark.read.parquet(f"{path}/blocks")
 

@@ -32,6 +32,14 @@ def test_only_the_last_block_of_a_word_is_short(spark, range_docs):
     assert len(rows) == 10 + 4
 
 
+def test_single_postings_are_moved_once(spark):
+    docs = spark.createDataFrame([(f"{i:03d}", "all") for i in range(30)], "uri string, text string")
+    blocks = delta_blocks(term_counts(docs), numbered(docs), size=4, range_docs=10)
+    # The blocks are cut from stored lists, and no posting gets a rank of its own.
+    assert "row_number" not in blocks._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.block, len(r.counts)) for r in blocks.collect()} == {(b, 4) for b in range(7)} | {(7, 2)}
+
+
 def test_few_words_are_sent_to_the_postings_that_stay_in_place(spark):
     docs = spark.createDataFrame([(f"{i:03d}", "all" + " third" * (i % 3 == 0)) for i in range(30)], "uri string, text string")
     index = sharded_index(term_counts(docs, distinct_docs=True), shard_docs=10)
