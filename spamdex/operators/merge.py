@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from spamdex.operators.index import term_counts
 from spamdex.operators.versions import current_versions
-from spamdex.sources.storage import PARTS_PER_LEVEL, compact_parts, finished_parts, is_stored, part_folder, replaced_parts, write_part
+from spamdex.sources.storage import PARTS_PER_LEVEL, compact_parts, finished_parts, is_stored, new_output_path, part_folder, replaced_parts, write_part
 
 VERSION_COLUMNS = ("modified_at", "scanned_at")
 CHANGES = "day date, n_added bigint, n_removed bigint"
@@ -37,7 +37,8 @@ def index_scan_batch(spark: SparkSession, path: str, batch: str, rows: DataFrame
     current = current_versions(rows, ("text", *VERSION_COLUMNS), with_row_count=False)
     name = F.lit(batch).alias("batch")
     write_part(term_counts(current.where(F.col("text").isNotNull()), distinct_docs=True).select("uri", "word", "count", name), f"{path}/postings", batch)
-    write_part(current.select("uri", *VERSION_COLUMNS, name), f"{path}/versions", batch)
+    versions = rows.groupBy("uri").agg(F.max(F.struct(*VERSION_COLUMNS)).alias("v")).select("uri", "v.*", name)  # the texts need not move again
+    write_part(versions, f"{path}/versions", batch)
     return True
 
 
@@ -46,15 +47,32 @@ def _newest_versions(versions: DataFrame) -> DataFrame:
     return versions.groupBy("uri").agg(F.max(F.struct(*VERSION_COLUMNS, "batch")).alias("v")).select("uri", "v.*")
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` as a table of its own. Spark knows its size, and sends a small one to the postings instead of moving those."""
+    path = new_output_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _current_postings(spark: SparkSession, path: str, parts: list[str], versions: DataFrame, newest: DataFrame) -> DataFrame:
+    """The postings in ``parts``, of which ``versions`` are the versions, without those of replaced versions.
+
+    Every posting belongs to a version of its part, so it is enough to look for the replaced ones, which are few.
+    """
+    replaced = _stored(versions.select("uri", "batch").join(newest, ["uri", "batch"], "left_anti"), "replaced_versions")
+    postings = spark.read.parquet(*[part_folder(spark, f"{path}/postings", p) for p in parts])
+    return postings.where(F.col("uri").isNotNull()).join(replaced, ["uri", "batch"], "left_anti")
+
+
 def _read_index(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """The newest versions and their postings, each with the batch that brought them."""
     parts = finished_parts(spark, f"{path}/versions")
     if not parts:
         versions = spark.createDataFrame([], "uri string, modified_at timestamp, scanned_at timestamp, batch string")
         return versions, spark.createDataFrame([], "uri string, word string, count bigint, batch string")
-    newest = _newest_versions(spark.read.parquet(*parts.values()))
-    postings = spark.read.parquet(*[part_folder(spark, f"{path}/postings", p) for p in parts])
-    return newest, postings.join(newest.select("uri", "batch"), ["uri", "batch"], "left_semi")
+    versions = spark.read.parquet(*parts.values())
+    newest = _newest_versions(versions)
+    return newest, _current_postings(spark, path, list(parts), versions, newest)
 
 
 def read_index_postings(spark: SparkSession, path: str) -> DataFrame:
@@ -74,8 +92,9 @@ def compact_index(spark: SparkSession, path: str, fan: int = PARTS_PER_LEVEL) ->
     def merge(names: list[str], merged: str) -> None:
         stored = finished_parts(spark, f"{path}/versions")
         newest = _newest_versions(spark.read.parquet(*stored.values()))
-        versions = spark.read.parquet(*[stored[n] for n in names]).join(newest, ["uri", *VERSION_COLUMNS, "batch"], "left_semi")
-        postings = spark.read.parquet(*[part_folder(spark, f"{path}/postings", n) for n in names]).join(newest.select("uri", "batch"), ["uri", "batch"], "left_semi")
+        merging = spark.read.parquet(*[stored[n] for n in names])
+        versions = merging.join(newest, ["uri", *VERSION_COLUMNS, "batch"], "left_semi")
+        postings = _current_postings(spark, path, names, merging, newest)
         # As with a batch, the versions are what makes the postings count.
         write_part(postings.select("uri", "word", "count", "batch"), f"{path}/postings", merged)
         write_part(versions.select("uri", *VERSION_COLUMNS, "batch"), f"{path}/versions", merged)

@@ -132,6 +132,23 @@ def test_daily_batches_are_compacted_without_loss(spark, scratch_dir):
         assert "late" not in {r.word for r in spark.read.parquet(*merged).collect()}
 
 
+def test_postings_stay_in_place_when_few_files_changed(spark, scratch_dir):
+    # Made-up scans of 3,000 files, one of them scanned again.
+    start = datetime(2026, 1, 30)
+    rows = spark.range(3000).select(F.md5(F.col("id").cast("string")).alias("uri"), F.lit(start).alias("modified_at"), F.lit(start).alias("scanned_at"), F.lit("x y").alias("text"))
+    later = rows.limit(1).select("uri", *[F.lit(start + timedelta(days=1)).alias(c) for c in ("modified_at", "scanned_at")], F.lit("x z z").alias("text"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")  # less than the versions of all files
+    try:
+        assert index_scan_batch(spark, scratch_dir, "first", rows) and index_scan_batch(spark, scratch_dir, "later", later)
+        index = read_index_postings(spark, scratch_dir)
+        plan = index._jdf.queryExecution().sparkPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert Counter((r["word"], r["count"]) for r in index.collect()) == {("x", 1): 3000, ("y", 1): 2999, ("z", 2): 1}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_a_part_is_read_once_and_only_if_finished(spark, scratch_dir):
     assert finished_parts(spark, f"{scratch_dir}/none") == {}
     for _ in range(2):  # a batch written again after a crash
