@@ -16,10 +16,11 @@ that readers open few of them and stale rows go.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spamdex.operators.index import term_counts
+from spamdex.functions.tokens import index_tokens
+from spamdex.operators.index import term_counts, word_counts
 from spamdex.operators.versions import current_versions
 from spamdex.sources.storage import PARTS_PER_LEVEL, compact_parts, finished_parts, is_stored, new_output_path, part_folder, replaced_parts, write_part
 
@@ -114,7 +115,7 @@ def _daily_changes(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame
     """day, n_added, n_removed: postings that come and go with each UTC day of scans in ``rows``.
 
     Each file's versions are put in order, the stored one first, and the postings of
-    neighbouring versions compared. A changed count is one removal and one addition.
+    neighbouring versions compared inside a row. A changed count is one removal and one addition.
     """
     day = F.date_from_unix_date(F.floor(F.unix_micros("scanned_at") / 86_400_000_000).cast("int")).alias("day")
     newest, postings = _read_index(spark, path)
@@ -124,19 +125,21 @@ def _daily_changes(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame
     known = latest.withColumn("earlier", F.max("version").over(in_order.rowsBetween(Window.unboundedPreceding, -1))).join(stored, "uri", "left")
     newer = F.struct(*[F.col(f"version.{c}") for c in VERSION_COLUMNS]) > F.col("stored")
     changed = known.where((F.col("earlier").isNull() | (F.col("version") > F.col("earlier"))) & (F.col("stored").isNull() | newer)).select(
-        "uri", "day", "version.text", F.row_number().over(in_order).alias("n"), F.lead("day").over(in_order).alias("until")
+        "uri", "day", "version.text", F.row_number().over(in_order).alias("n"), F.lag("version.text").over(in_order).alias("replaced")
     )
-    fresh = term_counts(changed.where(F.col("text").isNotNull()), keys=("n", "day", "until"), distinct_docs=True)
-    firsts = changed.where("n = 1").select("uri", F.lit(0).alias("n"), F.lit(None).cast("date").alias("day"), F.col("day").alias("until"))
-    versions = fresh.unionByName(postings.join(firsts, "uri").select(fresh.columns))
-    same = Window.partitionBy("uri", "word", "count").orderBy("n")
-    added = (F.col("n") > 0) & F.coalesce(F.lag("n").over(same) != F.col("n") - 1, F.lit(True))
-    removed = F.col("until").isNotNull() & F.coalesce(F.lead("n").over(same) != F.col("n") + 1, F.lit(True))
-    steps = F.array(
-        F.struct(F.when(added, F.col("day")).alias("day"), F.lit(1).alias("n_added"), F.lit(0).alias("n_removed")),
-        F.struct(F.when(removed, F.col("until")).alias("day"), F.lit(0).alias("n_added"), F.lit(1).alias("n_removed")),
+    # Only files that are scanned again have stored postings to compare with.
+    again = _stored(newest.select("uri").join(rows.select("uri"), "uri", "left_semi"), "files_scanned_again")
+    posting = F.concat_ws(" ", "count", "word")
+    before = postings.join(again, "uri").groupBy("uri").agg(F.collect_list(posting).alias("before"))
+
+    def held(text: str) -> Column:
+        return F.transform(word_counts(index_tokens(F.col(text))), lambda e: F.concat_ws(" ", e["count"], e["word"]))
+
+    none = F.array().cast("array<string>")
+    versions = changed.join(before, "uri", "left").select(
+        "day", F.coalesce(held("text"), none).alias("now"), F.coalesce(F.when(F.col("n") == 1, F.col("before")).otherwise(held("replaced")), none).alias("before")
     )
-    events = versions.select(steps.alias("steps")).select(F.inline("steps")).where("day IS NOT NULL")
+    events = versions.select("day", F.size(F.array_except("now", "before")).alias("n_added"), F.size(F.array_except("before", "now")).alias("n_removed"))
     days = rows.select(day, F.lit(0).alias("n_added"), F.lit(0).alias("n_removed"))
     return events.unionByName(days).groupBy("day").agg(F.sum("n_added").alias("n_added"), F.sum("n_removed").alias("n_removed"))
 

@@ -149,6 +149,23 @@ def test_postings_stay_in_place_when_few_files_changed(spark, scratch_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_versions_are_compared_without_moving_their_postings(spark, scratch_dir, monkeypatch):
+    # Made-up scans: one file changes, the other is new.
+    start = datetime(2026, 1, 30)
+    rows = [("a", start + timedelta(days=d), start + timedelta(days=d), t) for d, t in enumerate(["x y", "x x y", None, "y"])] + [("b", start, start, "x")]
+    table = spark.createDataFrame(rows, "uri string, modified_at timestamp, scanned_at timestamp, text string")
+    plans = []
+
+    def write(df, path, part):
+        plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        write_part(df, path, part)
+
+    monkeypatch.setattr("spamdex.operators.merge.write_part", write)
+    assert index_scan_days(spark, scratch_dir, "all", table)
+    assert "Window" in plans[0] and not [line for line in plans[0].splitlines() if "Window" in line and "word" in line]
+    assert sorted(tuple(r)[1:] for r in index_history(spark, scratch_dir).collect()) == [(0, 2, 1), (1, 0, 2), (1, 1, 3), (3, 0, 3)]
+
+
 def test_a_part_is_read_once_and_only_if_finished(spark, scratch_dir):
     assert finished_parts(spark, f"{scratch_dir}/none") == {}
     for _ in range(2):  # a batch written again after a crash
