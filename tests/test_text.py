@@ -12,6 +12,7 @@ from spamdex.functions.hashing import java_bucket, java_string_hash, java_token_
 from spamdex.functions.tokens import classifier_tokens, index_tokens
 from spamdex.operators.features import bucket_pairs
 from spamdex.operators.index import index_lines, inverted_index, term_counts
+from spamdex.plans.indexing import write_mail_index
 from spamdex.sources.index_text import parse_index_lines, read_index_lines, write_index_text
 
 # Made-up texts covering the tokenizer's edge cases: empty, only spaces,
@@ -116,3 +117,14 @@ def test_words_are_counted_inside_each_row(spark):
     assert "Aggregate" not in plan and "Exchange" not in plan
     twice = term_counts(docs.union(docs))
     assert sorted(tuple(r) for r in twice.collect()) == [(uri, word, 2 * n) for uri, word, n in want]
+
+
+def test_large_indexes_are_sorted_in_more_and_smaller_ranges(spark, odd_dir, scratch_dir, monkeypatch):
+    stored = []
+    monkeypatch.setattr("spamdex.sources.index_text.cut_lineage", lambda df: stored.append(df) or df)
+    for size in (1 << 30, 10_000):
+        write_mail_index(spark, odd_dir, f"{scratch_dir}/{size}", range_bytes=size)
+    few, many = (df.rdd.getNumPartitions() for df in stored)
+    assert few == 1 and many > 10
+    whole, cut = (sorted(tuple(r) for r in read_index_lines(spark, f"{scratch_dir}/{size}").select("line_no", "line").collect()) for size in (1 << 30, 10_000))
+    assert whole == cut and len(whole) > 10
